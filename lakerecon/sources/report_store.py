@@ -13,12 +13,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakerecon.plans.reconcile import CHECKS, REPORT_COLUMNS
+from lakerecon.plans.reconcile import CHECKS, REPORT_COLUMNS, REPORT_SCHEMA
 
 RUN_COLUMNS = ["run_id", "run_started_at"]
 PAIR = ["schema_name", "table_name"]
 
+STORE_SCHEMA = T.StructType(
+    [
+        T.StructField("run_started_at", T.TimestampNTZType()),
+        *REPORT_SCHEMA.fields,
+        T.StructField("write_id", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("run_id", T.StringType()),
+    ]
+)
+
 
 def new_run_id() -> str:
     return datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -39,7 +50,7 @@ def write_report(report: DataFrame, store: str, run_id: str, run_started_at: dat
 
 
 def _stored(spark: SparkSession, store: str, run_id: str | None) -> DataFrame:
-    df = spark.read.parquet(store)
+    df = spark.read.schema(STORE_SCHEMA).parquet(store)
     return df if run_id is None else df.where(F.col("run_id") == run_id)
 
 
