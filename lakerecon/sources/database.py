@@ -52,9 +52,9 @@ def jdbc_key_metrics(
     name = f"{check_identifier(schema)}.{check_identifier(table)}"
     if key:
         k = check_identifier(key)
-        sql = f"SELECT COUNT(*), COUNT(DISTINCT {k}), SUM(CAST({k} AS {sum_type})) FROM {name}"
+        sql = f"SELECT COUNT(*) AS N_ROWS, COUNT(DISTINCT {k}) AS N_KEYS, SUM(CAST({k} AS {sum_type})) AS KEY_SUM FROM {name}"
     else:
-        sql = f"SELECT COUNT(*) FROM {name}"
+        sql = f"SELECT COUNT(*) AS N_ROWS FROM {name}"
     df = spark.read.format("jdbc").options(url=url, query=sql, **properties).load()
     cols = df.columns
     out = [df[cols[0]].cast("long").alias("row_count")]
