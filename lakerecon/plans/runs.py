@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -88,11 +89,14 @@ def run_reconcile(
 
 
 def _write(store, report_store, run_id, started, batch, graded):
-    from functools import reduce
-
+    """One write for a batch; tables that need the same schemas share one plan."""
     spark = store.spark
-    parts = []
+    groups: dict[tuple[str, ...], list[TableImage]] = {}
     for img, todo in batch:
-        parts.append(reconcile_pairs(spark, schema_list(spark, todo), [_restrict(img, todo)], graded=graded))
+        groups.setdefault(tuple(todo), []).append(img)
+    parts = []
+    for todo, imgs in groups.items():
+        names = list(todo)
+        parts.append(reconcile_pairs(spark, schema_list(spark, names), [_restrict(i, names) for i in imgs], graded=graded))
     report = reduce(lambda a, b: a.unionByName(b), parts)
     write_report(report, report_store, run_id, started)

@@ -74,12 +74,17 @@ class ReplicaStore:
         self.root = root.rstrip("/")
         self.excluded = tuple(excluded)
         self._catalog_rows = None
+        self._tables: dict[str, DataFrame] = {}
+        self._images: dict[str, TableImage] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table image, resolved once per store (listing and footers are read once)."""
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(self.path(name))
+        return self._tables[name]
 
     def schemas(self) -> DataFrame:
         return self.table("site_schemas")
@@ -104,6 +109,11 @@ class ReplicaStore:
 
     def image(self, table_name: str) -> TableImage:
         """Resolve one catalog table to its typed images; problems become ``error``."""
+        if table_name not in self._images:
+            self._images[table_name] = self._resolve(table_name)
+        return self._images[table_name]
+
+    def _resolve(self, table_name: str) -> TableImage:
         r = self.catalog_entry(table_name)
         if r is None:
             return TableImage(table_name, None, False, None, None, None, error="table not in catalog")
