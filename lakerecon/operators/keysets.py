@@ -34,11 +34,13 @@ def surviving_keys(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFra
 def keys_not_updated(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Added key occurrences whose key has no update row in the same schema.
 
-    An equi anti join: NULL keys never match, so every NULL added key is kept.
+    An equi anti join: NULL keys never match, so every NULL added key is kept. NULL-key rows
+    bypass the join instead of all hashing to one shuffle partition.
     """
     added = _keys(added_keys(snapshot, changes, key), key)
     updated = _keys(changes.where(is_flag("op", "U") & F.col(key).isNotNull()), key).distinct()
-    return added.join(updated, ["schema_name", key], "left_anti")
+    keyed = added.where(F.col(key).isNotNull()).join(updated, ["schema_name", key], "left_anti")
+    return keyed.unionByName(added.where(F.col(key).isNull()))
 
 
 def upserted_keys(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
