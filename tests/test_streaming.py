@@ -38,3 +38,20 @@ def test_stream_current_rows_equal_replay(spark, odd):
         q.awaitTermination()
     got = read_current_rows(spark, out + "/t", img.snapshot, img.key, img.columns)
     assert rows(got) == rows(replay_current_rows(img.snapshot, img.changes, img.key, img.columns))
+
+
+def test_stream_ledger_resumes_after_stop(spark, odd):
+    img = ReplicaStore(spark, odd).image("EPISODE_ACCOUNT")
+    base = tempfile.mkdtemp(prefix="resume-")
+    inbox, log, ckpt = base + "/in", base + "/log", base + "/ckpt"
+    part = F.pmod(F.xxhash64("file_name"), F.lit(4))
+    img.changes.where(part < 2).write.parquet(inbox + "/first")
+    stream = spark.readStream.schema(img.changes.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
+    start_ledger_stream(stream.parquet(inbox), img.key, log, ckpt).awaitTermination()
+    batches_before = spark.read.parquet(log).select("batch_id").distinct().count()
+    img.changes.where(part >= 2).write.parquet(inbox + "/second")
+    start_ledger_stream(stream.parquet(inbox), img.key, log, ckpt).awaitTermination()
+    got = stream_lake_metrics(spark, log, img.snapshot, img.key, True)
+    want = lake_metrics(img.snapshot, img.changes, img.key, True)
+    assert rows(got.select(*want.columns)) == rows(want)
+    assert spark.read.parquet(log).select("batch_id").distinct().count() > batches_before
