@@ -94,16 +94,21 @@ def image_pair_metrics(schemas: DataFrame, img: TableImage) -> DataFrame:
     pairs = _pairs_for(schemas, img)
     lake_ok = img.error in (None, "no source data") and img.snapshot is not None
     if not lake_ok:
+        # A table with no data at all has an empty lake side (zeros); an unreadable one has none.
+        empty = img.error == "no source data" and img.source is None
+        zl = F.lit(0).cast("long") if empty else _null("long")
+        zk = zl if img.keyed else _null("long")
+        zs = (F.lit(0).cast(DEC) if empty else _null(DEC)) if img.keyed else _null(DEC)
         return pairs.select(
             "*",
             F.lit(not img.has_source).alias("source_missing"),
             F.lit(img.error).cast("string").alias("error"),
-            _null("long").alias("snapshot_rows"),
-            _null("long").alias("inserts"),
-            _null("long").alias("deletes"),
-            _null("long").alias("lake_rows"),
-            _null("long").alias("lake_distinct"),
-            _null(DEC).alias("lake_key_sum"),
+            zl.alias("snapshot_rows"),
+            zl.alias("inserts"),
+            zl.alias("deletes"),
+            zl.alias("lake_rows"),
+            zk.alias("lake_distinct"),
+            zs.alias("lake_key_sum"),
             _null("long").alias("source_rows"),
             _null("long").alias("source_distinct"),
             _null(DEC).alias("source_key_sum"),
