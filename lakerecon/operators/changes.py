@@ -64,7 +64,10 @@ def change_sequence(changes: DataFrame, columns: list[str]) -> DataFrame:
     offsets = per_file.select(
         "schema_name", "file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
-    in_file = Window.partitionBy("schema_name", "file_name").orderBy("line_no")
+    # Rows at the same position are ordered by the remaining output columns (NULL first), so
+    # the numbering is deterministic; identical rows are interchangeable.
+    rest = [c for c in columns if c not in ("schema_name", "file_name", "line_no")]
+    in_file = Window.partitionBy("schema_name", "file_name").orderBy("line_no", *rest)
     numbered = changes.select(*dict.fromkeys(["schema_name", "file_name", "line_no", *columns])).withColumn(
         "pos", F.row_number().over(in_file)
     )
@@ -82,7 +85,7 @@ def key_file_sequence(changes: DataFrame, key: str) -> DataFrame:
         "file_name",
         "line_no",
         "op",
-        F.row_number().over(w.orderBy("line_no")).cast("long").alias("seq_in_file"),
+        F.row_number().over(w.orderBy("line_no", "op")).cast("long").alias("seq_in_file"),
         F.count(F.lit(1)).over(w).cast("long").alias("changes_in_file"),
     )
 

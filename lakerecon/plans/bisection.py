@@ -5,8 +5,10 @@ questions cheaply. Keys are placed in blocks of width F^(D-L) above the schema's
 key at level L (F = ``fanout``), so blocks nest exactly. Level 0 compares whole schemas;
 each further level compares only the sub-blocks of blocks that differed, until blocks are
 at most ``leaf_width`` wide; then the keys inside the differing leaf blocks are listed.
-Each level is one grouped aggregation over a narrow checkpointed key table plus a join
-with the (small) table of blocks that differed one level up.
+Blocks are compared on row count, key sum and the sum of a 32-bit hash of the key, so
+that key sets with equal counts and sums still differ. Each level is one grouped
+aggregation over a narrow checkpointed key table plus a join with the (small) table of
+blocks that differed one level up.
 """
 
 from __future__ import annotations
@@ -26,15 +28,21 @@ def _narrow(source: DataFrame, lake: DataFrame, key: str) -> DataFrame:
     k = F.col(key)
 
     def side(df, s):
+        # h: a 32-bit hash of the key; block sums of h tell apart key sets with equal counts
+        # and sums, such as {1, 4} and {2, 3}.
         return df.where(k.isNotNull()).select(
-            "schema_name", k.cast(DEC).alias("k"), F.lit(s).alias("s"), F.lit(1 - s).alias("l")
+            "schema_name",
+            k.cast(DEC).alias("k"),
+            F.pmod(F.xxhash64(k), F.lit(1 << 32)).alias("h"),
+            F.lit(s).alias("s"),
+            F.lit(1 - s).alias("l"),
         )
 
     return side(source, 1).unionByName(side(lake, 0))
 
 
 def key_range_bisection(
-    source: DataFrame, lake: DataFrame, key: str, fanout: int = 16, leaf_width: int = 4096, max_levels: int = 20
+    source: DataFrame, lake: DataFrame, key: str, fanout: int = 64, leaf_width: int = 4096, max_levels: int = 20
 ) -> DataFrame:
     """Keys whose source and lake row counts differ, found by range bisection.
 
@@ -73,8 +81,10 @@ def key_range_bisection(
         agg = rows.groupBy("schema_name", "blk").agg(
             F.sum("s").alias("s"), F.sum("l").alias("l"),
             F.sum(F.col("k") * F.col("s")).alias("ks"), F.sum(F.col("k") * F.col("l")).alias("kl"),
+            F.sum(F.col("h") * F.col("s")).alias("hs"), F.sum(F.col("h") * F.col("l")).alias("hl"),
         )
-        differing = agg.where((F.col("s") != F.col("l")) | (~F.col("ks").eqNullSafe(F.col("kl")))).select(
+        same = (F.col("s") == F.col("l")) & F.col("ks").eqNullSafe(F.col("kl")) & (F.col("hs") == F.col("hl"))
+        differing = agg.where(~same).select(
             "schema_name", "blk"
         ).checkpoint()
         if width <= leaf_width or level >= max_levels or differing.limit(1).count() == 0:
