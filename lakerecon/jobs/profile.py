@@ -122,3 +122,9 @@ def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
         profile.clean_changes(img.changes, key).write.mode("overwrite").parquet(f"{out}/clean/{img.table_name}")
     cols = ["table_name", "schema_name", "file_name", "line_no", "op", "key_value", "reason"]
     return spark.read.parquet(f"{out}/rejected").select(*cols)
+
+
+def reordered_keys(spark: SparkSession, root: str, table: str = ACCOUNT_TABLE) -> DataFrame:
+    """Keys whose file-order history disagrees with their change-time order."""
+    img = keyed_image(spark, root, table)
+    return profile.reordered_keys(img.changes, img.key, _modified(img))

@@ -221,3 +221,30 @@ def clean_changes(changes: DataFrame, key: str | None) -> DataFrame:
     if key:
         rows = rows.where(F.col(key).isNotNull())
     return rows.dropDuplicates()
+
+
+def reordered_keys(changes: DataFrame, key: str, modified: str) -> DataFrame:
+    """Keys whose last usable change in file order is not their newest by change time.
+
+    Late change rows land in later files than newer changes, so replay in file order keeps
+    an older image for these keys. A key is listed when some usable change has a strictly
+    later change time than the key's last change in file order. Both rows come from one
+    grouped aggregation (two struct maxima), combined on the map side.
+    """
+    rows = valid_rows(changes).where(F.col(key).isNotNull())
+    g = rows.groupBy("schema_name", key).agg(
+        F.max(F.struct("file_name", "line_no", "op", F.col(modified).alias("m"))).alias("by_file"),
+        F.max(F.struct(F.col(modified).alias("m"), "file_name", "line_no", "op")).alias("by_time"),
+    )
+    return g.where(F.col("by_time.m") > F.col("by_file.m")).select(
+        "schema_name",
+        key,
+        F.col("by_file.file_name").alias("file_last_file"),
+        F.col("by_file.line_no").alias("file_last_line"),
+        F.col("by_file.op").alias("file_last_op"),
+        F.col("by_file.m").alias("file_last_modified"),
+        F.col("by_time.file_name").alias("time_last_file"),
+        F.col("by_time.line_no").alias("time_last_line"),
+        F.col("by_time.op").alias("time_last_op"),
+        F.col("by_time.m").alias("time_last_modified"),
+    )

@@ -10,7 +10,7 @@ reads the schemas still missing (the schema filter reaches the Parquet scans).
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def run_reconcile(
     spark = store.spark
     run_id = run_id or new_run_id()
     exists = path_exists(spark, report_store)
-    started = (run_started_at(spark, report_store, run_id) if exists else None) or datetime.utcnow()
+    started = (run_started_at(spark, report_store, run_id) if exists else None) or datetime.now(timezone.utc).replace(tzinfo=None)
     if schemas is None:
         rows = store.schemas().select("schema_name").limit(MAX_SCHEMAS + 1).collect()
         if len(rows) > MAX_SCHEMAS:

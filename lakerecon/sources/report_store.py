@@ -9,7 +9,7 @@ earlier rows.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ STORE_SCHEMA = T.StructType(
 
 
 def new_run_id() -> str:
-    return datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
 def write_report(report: DataFrame, store: str, run_id: str, run_started_at: datetime, write_id: str | None = None) -> str:
