@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakerecon.functions.columns import DEC, count_severity, sum_severity
-from lakerecon.operators.ledger import table_metrics
+from lakerecon.operators.ledger import lake_metrics, table_metrics
 from lakerecon.plans.work_list import parse_name_list
 from lakerecon.sources.images import ReplicaStore, TableImage
 
@@ -113,7 +113,11 @@ def image_pair_metrics(schemas: DataFrame, img: TableImage) -> DataFrame:
             _null("long").alias("source_distinct"),
             _null(DEC).alias("source_key_sum"),
         )
-    m = table_metrics(img.source, img.snapshot, img.changes, img.key, img.keyed)
+    if img.source_metrics is not None:
+        lake = lake_metrics(img.snapshot, img.changes, img.key, img.keyed)
+        m = lake.join(img.source_metrics, "schema_name", "full")
+    else:
+        m = table_metrics(img.source, img.snapshot, img.changes, img.key, img.keyed)
     joined = pairs.join(m, "schema_name", "left")
     z = F.lit(0).cast("long")
     zd = F.lit(0).cast(DEC)

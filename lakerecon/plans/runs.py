@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakerecon.plans.reconcile import reconcile_pairs, schema_list
 from lakerecon.plans.work_list import parse_name_list
 from lakerecon.session import path_exists
-from lakerecon.sources.images import ReplicaStore, TableImage
+from lakerecon.sources.images import ReplicaStore, TableImage, with_source_metrics
 from lakerecon.sources.report_store import new_run_id, reported_pairs, run_started_at, write_report
 
 # The schema list is metadata, collected to plan the run; larger lists are refused.
@@ -45,11 +45,14 @@ def run_reconcile(
     tables=None,
     graded: bool = False,
     batch_size: int = 16,
+    source_metrics=None,
 ) -> str:
     """Reconcile schemas x tables into ``report_store`` under ``run_id``; returns the run id.
 
     ``schemas`` and ``tables`` default to the site schema list and the whole catalog; they
-    may be lists or comma-separated text.
+    may be lists or comma-separated text. ``source_metrics``, a function of (table image,
+    schema names) returning per-schema source metrics (see
+    ``sources.database.jdbc_source_metrics``), replaces reading source rows.
     """
     spark = store.spark
     run_id = run_id or new_run_id()
@@ -73,7 +76,10 @@ def run_reconcile(
     for t in table_names:
         todo = [s for s in schema_names if s not in done.get(t, set())]
         if todo:
-            work.append((store.image(t), todo))
+            img = store.image(t)
+            if source_metrics is not None and img.error in (None, "no source data") and img.snapshot is not None:
+                img = with_source_metrics(img, source_metrics(img, todo))
+            work.append((img, todo))
 
     for start in range(0, len(work), batch_size):
         batch = work[start : start + batch_size]

@@ -61,3 +61,30 @@ def jdbc_key_metrics(
     if key:
         out += [df[cols[1]].cast("long").alias("distinct_keys"), df[cols[2]].cast("decimal(38,0)").alias("key_sum")]
     return df.select(*out)
+
+
+def jdbc_source_metrics(
+    spark: SparkSession, url: str, schemas: list[str], table: str, key: str | None, properties: dict, sum_type: str = "DECIMAL(31,0)"
+) -> DataFrame:
+    """Per-schema source metrics of one table, each computed inside the database.
+
+    One aggregate query per schema returns one row; the result has the columns the report
+    expects (schema_name, source_rows, source_distinct, source_key_sum) and can be set as
+    ``TableImage.source_metrics`` so that no source rows leave the database.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    parts = []
+    for s in schemas:
+        m = jdbc_key_metrics(spark, url, s, table, key, properties, sum_type)
+        parts.append(
+            m.select(
+                F.lit(s).alias("schema_name"),
+                F.col("row_count").alias("source_rows"),
+                (F.col("distinct_keys") if key else F.lit(None).cast("long")).alias("source_distinct"),
+                (F.col("key_sum") if key else F.lit(None).cast("decimal(38,0)")).alias("source_key_sum"),
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -60,10 +60,13 @@ class TableImage:
     key: str | None = None
     columns: list[str] = field(default_factory=list)
     error: str | None = None
+    # Source metrics computed where the source lives (schema_name, source_rows,
+    # source_distinct, source_key_sum); when set they replace reading source rows.
+    source_metrics: DataFrame | None = None
 
     @property
     def has_source(self) -> bool:
-        return self.source is not None
+        return self.source is not None or self.source_metrics is not None
 
 
 class ReplicaStore:
@@ -164,6 +167,15 @@ class ReplicaStore:
         return [self.image(r["table_name"]) for r in self.catalog_rows() if r[col] is not None]
 
 
+def with_source_metrics(img: TableImage, metrics: DataFrame) -> TableImage:
+    """The image with source metrics computed elsewhere (for example pushed into the source
+    database); its source rows are then never read."""
+    from dataclasses import replace
+
+    error = None if img.error == "no source data" else img.error
+    return replace(img, source=None, source_metrics=metrics, error=error)
+
+
 def resolve_column(columns: list[str], name: str | None) -> str | None:
     """The column whose name equals ``name`` ignoring case."""
     if name is None:

@@ -28,3 +28,23 @@ def test_identifiers_are_checked():
     assert check_identifier("EPISODE_ACCOUNT") == "EPISODE_ACCOUNT"
     with pytest.raises(ValueError):
         check_identifier("x; DROP TABLE y")
+
+
+def test_report_with_source_metrics_pushed_into_database(spark, sf001):
+    from lakerecon.plans.reconcile import reconcile_pairs, schema_list
+    from lakerecon.sources.database import jdbc_source_metrics
+    from lakerecon.sources.images import ReplicaStore, with_source_metrics
+    from tests.helpers import rows
+
+    st = ReplicaStore(spark, sf001)
+    img = st.image("EPISODE_ACCOUNT")
+    names = ["FINMAIN", "FINBAY", "FINGATE"]
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for s in names:
+        part = img.source.where(F.col("schema_name") == s).select(F.col("episode_account_id").alias("EPISODE_ACCOUNT_ID"))
+        part.write.jdbc(url, f"{s}.EPISODE_ACCOUNT", properties=props)
+    pushed = with_source_metrics(img, jdbc_source_metrics(spark, url, names, "EPISODE_ACCOUNT", "EPISODE_ACCOUNT_ID", props))
+    got = reconcile_pairs(spark, schema_list(spark, names), [pushed])
+    want = reconcile_pairs(spark, schema_list(spark, names), [img])
+    assert rows(got) == rows(want)
