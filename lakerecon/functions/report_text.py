@@ -1,4 +1,4 @@
-"""Render report rows as the comma-separated text lines of the classic replication report."""
+"""Render report rows as comma-separated text report lines, one per check."""
 
 from __future__ import annotations
 

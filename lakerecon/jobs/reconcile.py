@@ -184,7 +184,7 @@ def reconcile_table(spark: SparkSession, root: str, schema_name: str = "FINBAY",
 
 
 def report_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The full report rendered as classic text lines."""
+    """The full report rendered as comma-separated text report lines."""
     return report_lines(rc.reconcile_all(store(spark, root)))
 
 
