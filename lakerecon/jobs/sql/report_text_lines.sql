@@ -1,4 +1,4 @@
--- Report rows (except ERROR) as the classic comma-separated text lines.
+-- Report rows (except ERROR) as comma-separated text report lines.
 WITH r AS (SELECT *, COALESCE(key_column, '') AS k,
   CASE WHEN severity = 'OK' THEN '- OK -'
        ELSE '- !! EXCEPTION !! - ' || severity || ' ****EXCEPTION****'
