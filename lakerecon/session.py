@@ -19,6 +19,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced towards this size at runtime, so a generous
+    # spark.sql.shuffle.partitions costs little on small tables and avoids spills on large ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Larger scan splits: fewer tasks over very large Parquet tables.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Per-key streaming state (counts and latest changes of every key) lives off-heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }

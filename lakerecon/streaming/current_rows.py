@@ -6,6 +6,11 @@ newer one never overrides it. Each micro-batch logs the keys whose latest change
 NULL-key inserts are appended by a second, stateless query. The current table is the
 static full load with every logged key replaced by its latest image (or removed by a D),
 plus the NULL-key rows, which after the last change file equals the batch replay.
+
+``compact_current_rows`` folds the log into a stored base table (``base/batch=N``, N the last
+micro-batch folded in); readers then apply only log entries of later batches to the newest
+base. Because the streaming state keeps each key's latest change over all batches, a later
+log entry of a key always supersedes the base, even when older changes arrive late.
 """
 
 from __future__ import annotations
@@ -34,16 +39,77 @@ def start_current_rows_stream(
     return [q1, q2]
 
 
-def read_current_rows(spark: SparkSession, path: str, snapshot: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Current rows from the static full load and the logged changes."""
+def _bases(spark: SparkSession, path: str) -> list[int]:
+    """Complete compacted versions (their marker is written last)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/base")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "marker/_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _max_batch(spark: SparkSession, log_path: str) -> int:
+    v = state_log.read_log(spark, log_path, "schema_name string").agg(F.max("batch_id")).first()[0]
+    return -1 if v is None else int(v)
+
+
+def compact_current_rows(spark: SparkSession, path: str, snapshot: DataFrame, key: str, columns: list[str]) -> int | None:
+    """Fold every logged micro-batch into a new stored base; returns its version.
+
+    The base records how far each log was folded in (the two stream queries number their
+    micro-batches independently), so later entries are applied on top of it.
+    """
+    upto = (_max_batch(spark, f"{path}/latest"), _max_batch(spark, f"{path}/null_inserts"))
+    versions = _bases(spark, path)
+    if versions:
+        m = spark.read.parquet(f"{path}/base/v={versions[-1]}/marker").first()
+        if (m.latest_upto, m.null_upto) == upto:
+            return None
+    v = versions[-1] + 1 if versions else 0
+    rows = read_current_rows(spark, path, snapshot, key, columns, upto=upto)
+    rows.write.mode("overwrite").partitionBy("schema_name").parquet(f"{path}/base/v={v}/rows")
+    spark.createDataFrame([upto], "latest_upto bigint, null_upto bigint").write.mode("overwrite").parquet(
+        f"{path}/base/v={v}/marker"
+    )
+    return v
+
+
+def read_current_rows(
+    spark: SparkSession, path: str, snapshot: DataFrame, key: str, columns: list[str], upto: tuple[int, int] | None = None
+) -> DataFrame:
+    """Current rows: the newest stored base (or the static full load) with later logged
+    changes applied; ``upto`` limits the logs to batches up to (latest, null-insert)."""
     payload = [c for c in columns if c != key]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in snapshot.schema.fields if f.name in columns)
     last_type = f"struct<file_name:string,line_no:bigint,op:string,{','.join(f'`{c}`:{snapshot.schema[c].dataType.simpleString()}' for c in payload)}>"
-    log = state_log.read_log(spark, f"{path}/latest", f"schema_name string, `{key}` {snapshot.schema[key].dataType.simpleString()}, last {last_type}")
-    latest = log.groupBy("schema_name", key).agg(F.max("last").alias("last"))
     out_cols = ["schema_name", *columns]
-    kept = snapshot.where(F.col(key).isNotNull()).select(*out_cols).join(latest.select("schema_name", key), ["schema_name", key], "left_anti")
-    upserts = latest.where(F.col("last.op") != "D").select("schema_name", key, *[F.col("last")[c].alias(c) for c in payload]).select(*out_cols)
-    null_snap = snapshot.where(F.col(key).isNull()).select(*out_cols)
-    null_ins = state_log.read_log(spark, f"{path}/null_inserts", f"schema_name string, {ddl}").select(*out_cols)
-    return kept.unionByName(upserts).unionByName(null_snap).unionByName(null_ins)
+    versions = _bases(spark, path)
+    after = (-1, -1)
+    base = snapshot.select(*out_cols)
+    if versions:
+        v = versions[-1]
+        m = spark.read.parquet(f"{path}/base/v={v}/marker").first()
+        if upto is None or (m.latest_upto <= upto[0] and m.null_upto <= upto[1]):
+            after = (m.latest_upto, m.null_upto)
+            base = spark.read.parquet(f"{path}/base/v={v}/rows").select(*out_cols)
+
+    def window(df, i):
+        df = df.where(F.col("batch_id") > after[i])
+        return df if upto is None else df.where(F.col("batch_id") <= upto[i])
+
+    key_type = snapshot.schema[key].dataType.simpleString()
+    log = window(state_log.read_log(spark, f"{path}/latest", f"schema_name string, `{key}` {key_type}, last {last_type}"), 0)
+    latest = log.groupBy("schema_name", key).agg(F.max("last").alias("last"))
+    kept = base.where(F.col(key).isNotNull()).join(latest.select("schema_name", key), ["schema_name", key], "left_anti")
+    upserts = latest.where(F.col("last.op") != "D").select(
+        "schema_name", key, *[F.col("last")[c].alias(c) for c in payload]
+    ).select(*out_cols)
+    null_base = base.where(F.col(key).isNull())
+    null_ins = window(state_log.read_log(spark, f"{path}/null_inserts", f"schema_name string, {ddl}"), 1).select(*out_cols)
+    return kept.unionByName(upserts).unionByName(null_base).unionByName(null_ins)

@@ -55,3 +55,25 @@ def test_stream_ledger_resumes_after_stop(spark, odd):
     want = lake_metrics(img.snapshot, img.changes, img.key, True)
     assert rows(got.select(*want.columns)) == rows(want)
     assert spark.read.parquet(log).select("batch_id").distinct().count() > batches_before
+
+
+def test_stream_current_rows_compaction(spark, odd):
+    from lakerecon.streaming.current_rows import compact_current_rows
+
+    img = ReplicaStore(spark, odd).image("EPISODE_ACCOUNT")
+    base = tempfile.mkdtemp(prefix="compact-")
+    inbox, out, ckpt = base + "/in", base + "/t", base + "/c"
+    part = F.pmod(F.xxhash64("file_name"), F.lit(4))
+    stream = spark.readStream.schema(img.changes.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 2)
+    img.changes.where(part < 2).write.parquet(inbox + "/first")
+    for q in start_current_rows_stream(stream.parquet(inbox), img.key, img.columns, out, ckpt):
+        q.awaitTermination()
+    assert compact_current_rows(spark, out, img.snapshot, img.key, img.columns) == 0
+    assert compact_current_rows(spark, out, img.snapshot, img.key, img.columns) is None
+    img.changes.where(part >= 2).write.parquet(inbox + "/second")
+    for q in start_current_rows_stream(stream.parquet(inbox), img.key, img.columns, out, ckpt):
+        q.awaitTermination()
+    want = rows(replay_current_rows(img.snapshot, img.changes, img.key, img.columns))
+    assert rows(read_current_rows(spark, out, img.snapshot, img.key, img.columns)) == want
+    assert compact_current_rows(spark, out, img.snapshot, img.key, img.columns) == 1
+    assert rows(read_current_rows(spark, out, img.snapshot, img.key, img.columns)) == want
