@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakerecon.functions.columns import change_file_timestamp
 from lakerecon.jobs.common import ACCOUNT_TABLE, POSTING_TABLE, keyed_image, per_table, store
 from lakerecon.operators import changes as ch
 from lakerecon.operators import keysets, ledger

@@ -2,11 +2,9 @@
 
 import math
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from lakerecon.jobs import profile, replay
-from lakerecon.operators import compare
 from lakerecon.operators.replay import replay_current_rows
 from lakerecon.plans.bisection import key_range_bisection
 from lakerecon.sources.images import ReplicaStore
