@@ -61,3 +61,36 @@ def test_broken_table_gives_error_rows(spark, sf001):
     ea = rep.where((F.col("table_name") == "EPISODE_ACCOUNT") & (F.col("severity") != "ERROR")).count()
     assert ea == 14 * 3
     shutil.rmtree(root)
+
+
+def test_table_failing_at_run_time_gives_error_rows(spark, sf001):
+    from decimal import Decimal
+
+    from lakerecon.sources.report_store import read_report
+
+    root = tempfile.mkdtemp(prefix="replica-")
+    for f in os.listdir(sf001):
+        if f.startswith(("account_", "post_", "site_schemas")):
+            os.symlink(os.path.join(sf001, f), os.path.join(root, f))
+    # Made-up table whose 38-digit keys overflow any exact sum: it fails only when run.
+    big = Decimal("9" * 38)
+    key = "schema_name string, BIG_ID decimal(38,0)"
+    spark.createDataFrame([("FINMAIN", big), ("FINMAIN", big)], key).write.parquet(f"{root}/big_source.parquet")
+    spark.createDataFrame([("FINMAIN", big, "LOAD00000001.csv", 1)], key + ", file_name string, line_no bigint").write.parquet(
+        f"{root}/big_snapshot.parquet"
+    )
+    cat = spark.read.parquet(f"{sf001}/table_catalog.parquet")
+    extra = spark.createDataFrame(
+        [("BIG_TABLE", "BIG_ID", True, "big_source", "big_snapshot", None)], cat.schema
+    )
+    cat.unionByName(extra).write.parquet(f"{root}/table_catalog.parquet")
+    st = ReplicaStore(spark, root)
+    path = tempfile.mkdtemp(prefix="store-") + "/report"
+    run = run_reconcile(st, path)
+    rep = read_report(spark, path, run)
+    big_rows = rep.where(F.col("table_name") == "BIG_TABLE").collect()
+    assert len(big_rows) == 14 * 3
+    assert {r.severity for r in big_rows} == {"ERROR"}
+    assert all(r.detail.startswith("failed:") for r in big_rows)
+    others = rep.where(F.col("table_name") != "BIG_TABLE").drop("run_id", "run_started_at")
+    assert rows(others) == rows(reconcile_all(ReplicaStore(spark, sf001)))
