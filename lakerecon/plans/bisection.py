@@ -7,8 +7,9 @@ each further level compares only the sub-blocks of blocks that differed, until b
 at most ``leaf_width`` wide; then the keys inside the differing leaf blocks are listed.
 Blocks are compared on row count, key sum and the sum of a 32-bit hash of the key, so
 that key sets with equal counts and sums still differ. Each level is one grouped
-aggregation over a narrow checkpointed key table plus a join with the (small) table of
-blocks that differed one level up.
+aggregation over a narrow key table written once to shared storage, plus a join with the
+table of blocks that differed one level up; each level's result is written too, which
+cuts the lineage of the iteration.
 """
 
 from __future__ import annotations
@@ -41,14 +42,30 @@ def _narrow(source: DataFrame, lake: DataFrame, key: str) -> DataFrame:
     return side(source, 1).unionByName(side(lake, 0))
 
 
+def _stash(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to the shared work folder and read it back: computed once, lineage cut."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def key_range_bisection(
-    source: DataFrame, lake: DataFrame, key: str, fanout: int = 64, leaf_width: int = 4096, max_levels: int = 20
+    source: DataFrame,
+    lake: DataFrame,
+    key: str,
+    work_dir: str,
+    fanout: int = 1024,
+    leaf_width: int = 4096,
+    max_levels: int = 20,
+    first_blocks: int = 65536,
 ) -> DataFrame:
     """Keys whose source and lake row counts differ, found by range bisection.
 
-    Columns: schema_name, level, range_start, range_end, key, source_rows, lake_rows.
+    ``work_dir`` is a fresh folder in shared storage for the narrow key table and each
+    level's differing blocks. The first level compared has at most ``first_blocks`` blocks
+    per schema; each later level splits the blocks that differed into ``fanout`` parts. Columns: schema_name, level, range_start, range_end, key,
+    source_rows, lake_rows.
     """
-    keys = _narrow(source, lake, key).checkpoint()
+    keys = _stash(_narrow(source, lake, key), f"{work_dir}/keys")
     lo = keys.groupBy("schema_name").agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
     span = lo.agg(F.max(F.col("hi") - F.col("lo") + 1)).first()[0]
     if span is None:
@@ -69,8 +86,12 @@ def key_range_bisection(
     def block(level):
         return F.floor(F.col("off") / _big(fanout ** (depth - level))).cast(DEC)
 
-    differing = None
+    # Levels with few blocks cost a full pass each but narrow little: start at the deepest
+    # level whose blocks per schema stay within first_blocks.
     level = 0
+    while level < depth and fanout ** (level + 1) <= first_blocks:
+        level += 1
+    differing = None
     while True:
         width = fanout ** (depth - level)
         rows = rel.withColumn("blk", block(level))
@@ -84,10 +105,8 @@ def key_range_bisection(
             F.sum(F.col("h") * F.col("s")).alias("hs"), F.sum(F.col("h") * F.col("l")).alias("hl"),
         )
         same = (F.col("s") == F.col("l")) & F.col("ks").eqNullSafe(F.col("kl")) & (F.col("hs") == F.col("hl"))
-        differing = agg.where(~same).select(
-            "schema_name", "blk"
-        ).checkpoint()
-        if width <= leaf_width or level >= max_levels or differing.limit(1).count() == 0:
+        differing = _stash(agg.where(~same).select("schema_name", "blk"), f"{work_dir}/level={level}")
+        if width <= leaf_width or level >= max_levels or differing.isEmpty():
             break
         level += 1
 

@@ -1,6 +1,7 @@
 """Jobs whose output is approximate or open, checked against brute force."""
 
 import math
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def test_bisection_finds_exactly_the_differing_keys(spark, odd):
     st = ReplicaStore(spark, odd)
     img = st.image("EPISODE_ACCOUNT")
     cur = replay_current_rows(img.snapshot, img.changes, img.key, img.columns)
-    got = {(r.schema_name, r.episode_account_id, r.source_rows, r.lake_rows) for r in key_range_bisection(img.source, cur, img.key).collect()}
+    got = {(r.schema_name, r.episode_account_id, r.source_rows, r.lake_rows) for r in key_range_bisection(img.source, cur, img.key, tempfile.mkdtemp(prefix="bisect-") + "/w").collect()}
     s = img.source.where(F.col(img.key).isNotNull()).groupBy("schema_name", img.key).agg(F.count(F.lit(1)).alias("s"))
     lk = cur.where(F.col(img.key).isNotNull()).groupBy("schema_name", img.key).agg(F.count(F.lit(1)).alias("l"))
     both = s.join(lk, ["schema_name", img.key], "full").fillna(0, ["s", "l"]).where("s <> l").collect()
@@ -70,5 +71,5 @@ def test_bisection_finds_exactly_the_differing_keys(spark, odd):
 def test_bisection_sees_swapped_keys(spark):
     src = spark.createDataFrame([("S", 1), ("S", 4), ("S", 100)], "schema_name string, K bigint")
     lake = spark.createDataFrame([("S", 2), ("S", 3), ("S", 100)], "schema_name string, K bigint")
-    got = sorted((r.K, r.source_rows, r.lake_rows) for r in key_range_bisection(src, lake, "K", leaf_width=2).collect())
+    got = sorted((r.K, r.source_rows, r.lake_rows) for r in key_range_bisection(src, lake, "K", tempfile.mkdtemp(prefix="bisect-") + "/w", fanout=4, leaf_width=2).collect())
     assert got == [(1, 1, 0), (2, 0, 1), (3, 0, 1), (4, 1, 0)]
