@@ -91,15 +91,18 @@ def change_file_timestamp(file_name: Column | str = "file_name") -> Column:
 def change_file_time(file_name: Column | str = "file_name") -> Column:
     """The time encoded in a change-file name (yyyyMMdd-HHmmssSSS) as timestamp_ntz.
 
-    A dot is put before the milliseconds because the adjacent-digit pattern
-    yyyyMMddHHmmssSSS does not parse. Names that do not follow the pattern give NULL.
+    The fields are assembled directly into a local timestamp, so no session time zone (and
+    no daylight-saving gap) takes part. Names that do not follow the pattern, or encode no
+    valid time, give NULL.
     """
     ts = change_file_timestamp(file_name)
-    with_dot = F.concat(F.substring(ts, 1, 14), F.lit("."), F.substring(ts, 15, 3))
-    return F.when(
-        ts.rlike("^[0-9]{17}$"),
-        F.try_to_timestamp(with_dot, F.lit("yyyyMMddHHmmss.SSS")).cast("timestamp_ntz"),
-    )
+
+    def part(start, length):
+        return F.substring(ts, start, length).cast("int")
+
+    secs = F.concat(F.substring(ts, 13, 2), F.lit("."), F.substring(ts, 15, 3)).cast("decimal(8,6)")
+    made = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), secs)
+    return F.when(ts.rlike("^[0-9]{17}$"), made)
 
 
 def change_file_name_at(ts_literal: str) -> str:

@@ -37,9 +37,19 @@ def change_file_profile(changes: DataFrame, modified: str) -> DataFrame:
     )
 
 
+def _micros_of_day(t):
+    whole = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * MICROS_PER_SECOND
+    return whole + (F.date_part(F.lit("SECOND"), t) * MICROS_PER_SECOND).cast("long")
+
+
 def lag_micros(file_time, modified):
-    """Microseconds from the change time to its file time (both timestamp_ntz)."""
-    return F.timestamp_diff("MICROSECOND", modified, file_time)
+    """Microseconds from the change time to its file time (both timestamp_ntz).
+
+    Built from calendar days and time of day, so it is the plain wall-clock difference in
+    any session time zone (a zone-aware difference would shift by the daylight-saving gap).
+    """
+    days = F.datediff(F.to_date(file_time), F.to_date(modified)).cast("long")
+    return days * (86400 * MICROS_PER_SECOND) + _micros_of_day(file_time) - _micros_of_day(modified)
 
 
 def with_lag(changes: DataFrame, modified: str) -> DataFrame:

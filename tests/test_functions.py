@@ -61,3 +61,21 @@ def test_file_name_time(spark):
     assert str(out[0].t) == "2018-01-01 06:00:00.123000"
     assert out[1].t is None
     assert change_file_name_at("2019-01-01 00:00:00") == "20190101-000000000.csv"
+
+
+def test_file_times_and_lags_ignore_session_time_zone(spark):
+    from lakerecon.operators.profile import lag_micros
+
+    # Midnight 2018-11-04 does not exist in Sao Paulo local time (daylight saving starts).
+    df = spark.createDataFrame([("20181104-000000000.csv", "2018-11-03 23:30:00.5")], "file_name string, m string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    out = []
+    try:
+        for tz in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            t = change_file_time("file_name")
+            r = df.select(t.cast("string").alias("t"), lag_micros(t, F.col("m").cast("timestamp_ntz")).alias("lag")).first()
+            out.append((r.t, r.lag))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert out[0] == out[1] == ("2018-11-04 00:00:00", 1_799_500_000)
