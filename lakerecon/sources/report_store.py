@@ -40,7 +40,7 @@ def write_report(report: DataFrame, store: str, run_id: str, run_started_at: dat
     write_id = write_id or uuid.uuid4().hex
     out = report.select(
         F.lit(run_id).alias("run_id"),
-        F.lit(run_started_at).cast("timestamp_ntz").alias("run_started_at"),
+        F.lit(run_started_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("run_started_at"),
         *REPORT_COLUMNS,
         F.lit(write_id).alias("write_id"),
         F.current_timestamp().alias("written_at"),
