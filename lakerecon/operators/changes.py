@@ -1,10 +1,12 @@
 """Operators over the change log: flag filters, file order, sequences and latest changes.
 
-Change order is (file_name as text, line_no). Numbering never runs as one window over a
-whole schema: files are counted first (a small table), then each file is numbered on its
-own and shifted by the running total of earlier files. Latest-change lookups use a grouped
-``max`` over a (file_name, line_no, ...) struct, which is combined on the map side, so a
-key that receives a large share of all changes does not land whole in one task.
+Change order is (file_name as text, line_no). Numbering never puts a schema, a file or a
+key into one task: rows are sorted with range partitioning (sampled bounds split even a
+single huge file across tasks), each row's global position comes from per-partition row
+counts (a table with one row per partition), and positions within a group are global
+positions minus the group's first one. Latest-change lookups use a grouped ``max`` over a
+(file_name, line_no, ...) struct, which is combined on the map side, so a key that receives
+a large share of all changes does not land whole in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakerecon.functions.columns import change_file_time, change_file_timestamp, is_flag, is_valid_flag
+from lakerecon.session import shared_dir
 
 
 def filter_changes(changes: DataFrame, op: str = "U") -> DataFrame:
@@ -52,41 +55,67 @@ def change_files(changes: DataFrame) -> DataFrame:
     )
 
 
+def global_positions(df: DataFrame, order: list) -> DataFrame:
+    """Add ``_pos``: each row's 1-based position in ``order`` over the whole frame.
+
+    The sort range-partitions the rows; ``monotonically_increasing_id`` gives the index of a
+    row inside its sorted partition, and the running total of earlier partitions' row counts
+    (one row per partition, broadcast) turns it into a global position. The sorted rows with
+    their partition and row ids are checkpointed to the shared folder first, so the counts
+    and the positions come from the very same partitioning (a second sort could sample
+    different range bounds).
+    """
+    shared_dir(df.sparkSession)
+    ranked = (
+        df.orderBy(*order)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono"))
+        .checkpoint()
+    )
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return ranked.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_off") + local + 1).cast("long").alias("_pos")
+    )
+
+
 def change_sequence(changes: DataFrame, columns: list[str]) -> DataFrame:
     """Number every change row per schema 1..n in (file_name, line_no) order.
 
-    Each file is numbered by a window partitioned by (schema, file); the offset of a file
-    is the running total of the row counts of earlier files, computed on the small
-    per-file table. Output: schema_name, seq and ``columns``.
+    Rows at the same position are ordered by the remaining output columns (NULL first), so
+    the numbering is deterministic; identical rows are interchangeable. The position within
+    a schema is the global position minus that of the schema's first row (one row per
+    schema). Output: schema_name, seq and ``columns``.
     """
-    per_file = changes.groupBy("schema_name", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("schema_name").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "schema_name", "file_name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
-    )
-    # Rows at the same position are ordered by the remaining output columns (NULL first), so
-    # the numbering is deterministic; identical rows are interchangeable.
+    cols = list(dict.fromkeys(["schema_name", "file_name", "line_no", *columns]))
     rest = [c for c in columns if c not in ("schema_name", "file_name", "line_no")]
-    in_file = Window.partitionBy("schema_name", "file_name").orderBy("line_no", *rest)
-    numbered = changes.select(*dict.fromkeys(["schema_name", "file_name", "line_no", *columns])).withColumn(
-        "pos", F.row_number().over(in_file)
-    )
-    out = numbered.join(offsets, ["schema_name", "file_name"])
-    return out.select("schema_name", (F.col("offset") + F.col("pos")).cast("long").alias("seq"), *columns)
+    pos = global_positions(changes.select(*cols), ["schema_name", "file_name", "line_no", *rest])
+    first = pos.groupBy("schema_name").agg(F.min("_pos").alias("_first"))
+    out = pos.join(F.broadcast(first), "schema_name")
+    return out.select("schema_name", (F.col("_pos") - F.col("_first") + 1).cast("long").alias("seq"), *columns)
 
 
 def key_file_sequence(changes: DataFrame, key: str) -> DataFrame:
-    """Per schema, key and file: each usable change numbered by line_no, with the group size."""
-    rows = valid_changes(changes).where(F.col(key).isNotNull())
-    w = Window.partitionBy("schema_name", key, "file_name")
-    return rows.select(
+    """Per schema, key and file: each usable change numbered by line_no, with the group size.
+
+    Group sizes and first positions come from a map-side combined aggregation; joining them
+    back is an equi join on (schema, key, file) whose skewed partitions adaptive execution
+    splits.
+    """
+    rows = valid_changes(changes).where(F.col(key).isNotNull()).select("schema_name", key, "file_name", "line_no", "op")
+    grp = ["schema_name", key, "file_name"]
+    pos = global_positions(rows, [*grp, "line_no", "op"])
+    first = pos.groupBy(*grp).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("changes_in_file"))
+    out = pos.join(first, grp)
+    return out.select(
         "schema_name",
         key,
         "file_name",
         "line_no",
         "op",
-        F.row_number().over(w.orderBy("line_no", "op")).cast("long").alias("seq_in_file"),
-        F.count(F.lit(1)).over(w).cast("long").alias("changes_in_file"),
+        (F.col("_pos") - F.col("_first") + 1).cast("long").alias("seq_in_file"),
+        F.col("changes_in_file").cast("long"),
     )
 
 

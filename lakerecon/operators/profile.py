@@ -203,12 +203,15 @@ def replication_freshness(source: DataFrame, changes: DataFrame, modified: str)
     )
 
 
-def quarantine_reasons(changes: DataFrame, key: str | None, columns: list[str]) -> DataFrame:
+def quarantine_reasons(changes: DataFrame, key: str | None, columns: list[str], chunk: int = 100_000) -> DataFrame:
     """Quarantined change-row copies with the first reason that applies.
 
     unknown_flag: flag not exactly I, U or D; null_key: keyed table and NULL key;
     repeated_row: an identical row (every column, NULLs equal) occurred earlier, so n
-    identical copies give n - 1. Identical rows are counted by grouping on every column.
+    identical copies give n - 1. Identical rows are counted by grouping on every column
+    (combined on the map side). The copies of a group are emitted in chunks of at most
+    ``chunk`` rows spread over a fixed number of partitions, so a group holding a large
+    share of all rows is not expanded by one task.
     """
     allc = list(dict.fromkeys(["schema_name", "file_name", "line_no", "op", *columns]))
     g = changes.groupBy(*allc).agg(F.count(F.lit(1)).alias("copies"))
@@ -217,12 +220,17 @@ def quarantine_reasons(changes: DataFrame, key: str | None, columns: list[str])
     null_key = F.col(key).isNull() if key else F.lit(False)
     reason = F.when(bad_flag, "unknown_flag").when(null_key, "null_key").otherwise("repeated_row")
     n = F.when(bad_flag | null_key, F.col("copies")).otherwise(F.col("copies") - 1)
-    return (
-        g.select("schema_name", "file_name", "line_no", "op", keyv.alias("key_value"), reason.alias("reason"), n.alias("n"))
-        .where(F.col("n") > 0)
-        .select("*", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
-        .drop("n", "copy")
+    out = ["schema_name", "file_name", "line_no", "op", "key_value", "reason"]
+    groups = g.select(
+        "schema_name", "file_name", "line_no", "op", keyv.alias("key_value"), reason.alias("reason"), n.cast("long").alias("n")
+    ).where(F.col("n") > 0)
+    chunks = groups.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / F.lit(chunk)).cast("long"))).alias("part")
     )
+    parts = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts, F.xxhash64(*out, "part"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("n") - F.col("part") * F.lit(chunk))
+    return spread.select(*out, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("copy")).drop("copy")
 
 
 def clean_changes(changes: DataFrame, key: str | None) -> DataFrame:

@@ -73,3 +73,16 @@ def test_bisection_sees_swapped_keys(spark):
     lake = spark.createDataFrame([("S", 2), ("S", 3), ("S", 100)], "schema_name string, K bigint")
     got = sorted((r.K, r.source_rows, r.lake_rows) for r in key_range_bisection(src, lake, "K", tempfile.mkdtemp(prefix="bisect-") + "/w", fanout=4, leaf_width=2).collect())
     assert got == [(1, 1, 0), (2, 0, 1), (3, 0, 1), (4, 1, 0)]
+
+
+def test_quarantine_spreads_a_large_group_of_copies(spark):
+    from lakerecon.operators.profile import quarantine_reasons
+
+    # Made-up change rows: one row re-delivered 250 times, plus one unknown flag twice.
+    cols = "schema_name string, file_name string, line_no bigint, op string, K bigint"
+    rows_ = [("S", "20180101-000000000.csv", 1, "U", 7)] * 250 + [("S", "20180101-000000000.csv", 2, "x", 8)] * 2
+    df = spark.createDataFrame(rows_, cols)
+    q = quarantine_reasons(df, "K", ["K"], chunk=7)
+    got = {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
+    assert got == {"repeated_row": 249, "unknown_flag": 2}
+    assert q.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1
