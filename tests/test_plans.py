@@ -35,8 +35,12 @@ def test_pushdown_reaches_scan(spark, sf001):
     assert "PushedFilters" in p and "LessThanOrEqual(file_name" in p
 
 
-def test_no_single_partition_windows(spark, sf001):
+def test_no_data_sized_single_partition(spark, sf001):
     from lakerecon.jobs import keys
 
     for df in (keys.change_sequence(spark, sf001), keys.key_file_sequence(spark, sf001), reconcile.reconcile_table(spark, sf001)):
-        assert "SinglePartition" not in plan(df)
+        lines = plan(df).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                # Only the per-partition row counts (one row per sort partition) meet in one task.
+                assert "keys=[_pid" in lines[i + 1], line
