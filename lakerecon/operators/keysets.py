@@ -25,9 +25,13 @@ def _keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def surviving_keys(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Distinct added keys minus distinct deleted keys (EXCEPT DISTINCT: NULL is a value)."""
-    added = _keys(added_keys(snapshot, changes, key), key)
-    deleted = _keys(changes.where(is_flag("op", "D")), key)
+    """Distinct added keys minus distinct deleted keys (EXCEPT DISTINCT: NULL is a value).
+
+    Both sides are made distinct first (combined on the map side), so repeated copies of a
+    key never reach the anti join.
+    """
+    added = _keys(added_keys(snapshot, changes, key), key).distinct()
+    deleted = _keys(changes.where(is_flag("op", "D")), key).distinct()
     return added.subtract(deleted)
 
 
