@@ -95,14 +95,15 @@ def change_file_time(file_name: Column | str = "file_name") -> Column:
     no daylight-saving gap) takes part. Names that do not follow the pattern, or encode no
     valid time, give NULL.
     """
-    ts = change_file_timestamp(file_name)
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
 
     def part(start, length):
-        return F.substring(ts, start, length).cast("int")
+        return F.substring(c, start, length).cast("int")
 
-    secs = F.concat(F.substring(ts, 13, 2), F.lit("."), F.substring(ts, 15, 3)).cast("decimal(8,6)")
-    made = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), secs)
-    return F.when(ts.rlike("^[0-9]{17}$"), made)
+    # Fields sit at fixed positions of yyyyMMdd-HHmmssSSS[.ext].
+    secs = F.concat(F.substring(c, 14, 2), F.lit("."), F.substring(c, 16, 3)).cast("decimal(8,6)")
+    made = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), secs)
+    return F.when(c.rlike("^[0-9]{8}-[0-9]{9}([.][^.]*)?$"), made)
 
 
 def change_file_name_at(ts_literal: str) -> str:

@@ -53,10 +53,10 @@ def lag_micros(file_time, modified):
 
 
 def with_lag(changes: DataFrame, modified: str) -> DataFrame:
-    ft = change_file_time("file_name")
-    return valid_rows(changes).select(
-        "*", ft.alias("file_time"), F.col(modified).alias("modified"), lag_micros(ft, F.col(modified)).alias("lag_us")
-    )
+    """Usable change rows with file_time, modified and lag_us. The file time is computed once
+    in its own projection and then referred to by name."""
+    timed = valid_rows(changes).select("*", change_file_time("file_name").alias("file_time"), F.col(modified).alias("modified"))
+    return timed.select("*", lag_micros(F.col("file_time"), F.col("modified")).alias("lag_us"))
 
 
 def valid_rows(changes: DataFrame) -> DataFrame:
