@@ -113,13 +113,23 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Set aside unusable change rows in a side table (partitioned by table) and return it;
-    the clean change sets are written beside it for later jobs."""
+    """Set aside unusable change rows in a side table (partitioned by table) and write the
+    clean change sets beside it; return the side table.
+
+    Identical rows are grouped once per table and written to shared storage; the rejected
+    copies and the clean set are both read from that, so the change rows are shuffled once.
+    """
     out = new_work_path(spark, "quarantine")
-    quarantine(spark, root).write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/rejected")
+    rejected = []
     for img in _changes(spark, root):
         key = img.key if img.keyed else None
-        profile.clean_changes(img.changes, key).write.mode("overwrite").parquet(f"{out}/clean/{img.table_name}")
+        gpath = f"{out}/groups/{img.table_name}"
+        profile.copy_groups(img.changes, img.columns).write.mode("overwrite").parquet(gpath)
+        groups = spark.read.parquet(gpath)
+        profile.clean_from_groups(groups, key).write.mode("overwrite").parquet(f"{out}/clean/{img.table_name}")
+        q = profile.quarantine_from_groups(groups, key)
+        rejected.append(q.select(F.lit(img.table_name).alias("table_name"), *q.columns))
+    union_all(rejected).write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/rejected")
     cols = ["table_name", "schema_name", "file_name", "line_no", "op", "key_value", "reason"]
     return spark.read.parquet(f"{out}/rejected").select(*cols)
 

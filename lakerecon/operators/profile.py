@@ -203,42 +203,57 @@ def replication_freshness(source: DataFrame, changes: DataFrame, modified: str)
     )
 
 
-def quarantine_reasons(changes: DataFrame, key: str | None, columns: list[str], chunk: int = 100_000) -> DataFrame:
-    """Quarantined change-row copies with the first reason that applies.
+def copy_groups(changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Identical change rows (every column, NULLs equal) grouped with their number of copies;
+    combined on the map side, so a huge group of copies shrinks before the shuffle."""
+    allc = list(dict.fromkeys(["schema_name", "file_name", "line_no", "op", *columns]))
+    return changes.groupBy(*allc).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def quarantine_from_groups(groups: DataFrame, key: str | None, chunk: int = 100_000) -> DataFrame:
+    """Quarantined copies with the first reason that applies, from ``copy_groups``.
 
     unknown_flag: flag not exactly I, U or D; null_key: keyed table and NULL key;
-    repeated_row: an identical row (every column, NULLs equal) occurred earlier, so n
-    identical copies give n - 1. Identical rows are counted by grouping on every column
-    (combined on the map side). The copies of a group are emitted in chunks of at most
-    ``chunk`` rows spread over a fixed number of partitions, so a group holding a large
-    share of all rows is not expanded by one task.
+    repeated_row: an identical row occurred earlier, so n identical copies give n - 1. The
+    copies of a group are emitted in chunks of at most ``chunk`` rows spread over a fixed
+    number of partitions, so a group holding a large share of all rows is not expanded by
+    one task.
     """
-    allc = list(dict.fromkeys(["schema_name", "file_name", "line_no", "op", *columns]))
-    g = changes.groupBy(*allc).agg(F.count(F.lit(1)).alias("copies"))
     keyv = F.col(key).cast("long") if key else F.lit(None).cast("long")
     bad_flag = ~is_valid_flag("op")
     null_key = F.col(key).isNull() if key else F.lit(False)
     reason = F.when(bad_flag, "unknown_flag").when(null_key, "null_key").otherwise("repeated_row")
     n = F.when(bad_flag | null_key, F.col("copies")).otherwise(F.col("copies") - 1)
     out = ["schema_name", "file_name", "line_no", "op", "key_value", "reason"]
-    groups = g.select(
+    rows = groups.select(
         "schema_name", "file_name", "line_no", "op", keyv.alias("key_value"), reason.alias("reason"), n.cast("long").alias("n")
     ).where(F.col("n") > 0)
-    chunks = groups.select(
+    chunks = rows.select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / F.lit(chunk)).cast("long"))).alias("part")
     )
-    parts = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartition(parts, F.xxhash64(*out, "part"))
     size = F.least(F.lit(chunk).cast("long"), F.col("n") - F.col("part") * F.lit(chunk))
     return spread.select(*out, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("copy")).drop("copy")
 
 
-def clean_changes(changes: DataFrame, key: str | None) -> DataFrame:
-    """The usable change set: exact flags, non-NULL keys of keyed tables, one copy of each row."""
-    rows = changes.where(is_valid_flag("op"))
+def clean_from_groups(groups: DataFrame, key: str | None) -> DataFrame:
+    """The usable change set from ``copy_groups``: exact flags, non-NULL keys of keyed
+    tables, one copy of each row."""
+    rows = groups.where(is_valid_flag("op"))
     if key:
         rows = rows.where(F.col(key).isNotNull())
-    return rows.dropDuplicates()
+    return rows.drop("copies")
+
+
+def quarantine_reasons(changes: DataFrame, key: str | None, columns: list[str], chunk: int = 100_000) -> DataFrame:
+    """Quarantined change-row copies with their reason (see ``quarantine_from_groups``)."""
+    return quarantine_from_groups(copy_groups(changes, columns), key, chunk)
+
+
+def clean_changes(changes: DataFrame, key: str | None, columns: list[str]) -> DataFrame:
+    """The usable change set: exact flags, non-NULL keys of keyed tables, one copy of each row."""
+    return clean_from_groups(copy_groups(changes, columns), key)
 
 
 def reordered_keys(changes: DataFrame, key: str, modified: str) -> DataFrame:

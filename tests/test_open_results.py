@@ -86,3 +86,17 @@ def test_quarantine_spreads_a_large_group_of_copies(spark):
     got = {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
     assert got == {"repeated_row": 249, "unknown_flag": 2}
     assert q.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1
+
+
+def test_clean_changes_are_the_distinct_usable_rows(spark, odd):
+    from lakerecon.operators.profile import clean_changes
+    from tests.helpers import rows, sql_rows
+
+    img = ReplicaStore(spark, odd).image("EPISODE_ACCOUNT")
+    got = clean_changes(img.changes, img.key, img.columns)
+    cols, want = sql_rows(
+        duck(odd),
+        "SELECT DISTINCT * FROM account_changes WHERE op IN ('I', 'U', 'D') AND episode_account_id IS NOT NULL",
+    )
+    assert got.columns == cols
+    assert rows(got) == want
