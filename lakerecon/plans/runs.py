@@ -58,6 +58,12 @@ def run_reconcile(
     run_id = run_id or new_run_id()
     exists = path_exists(spark, report_store)
     started = (run_started_at(spark, report_store, run_id) if exists else None) or datetime.now(timezone.utc).replace(tzinfo=None)
+    table_names = [r["table_name"] for r in store.catalog_rows()] if tables is None else parse_name_list(tables)
+    if schemas is None and not exists:
+        # A fresh run over the site schema list: every pair is to do, no list is needed.
+        work = [(_with_metrics(store.image(t), None, source_metrics), None) for t in table_names]
+        _run_batches(store, report_store, run_id, started, work, graded, batch_size)
+        return run_id
     if schemas is None:
         rows = store.schemas().select("schema_name").limit(MAX_SCHEMAS + 1).collect()
         if len(rows) > MAX_SCHEMAS:
@@ -65,7 +71,6 @@ def run_reconcile(
         schema_names = list(dict.fromkeys(r[0] for r in rows))
     else:
         schema_names = parse_name_list(schemas)
-    table_names = [r["table_name"] for r in store.catalog_rows()] if tables is None else parse_name_list(tables)
 
     done: dict[str, set[str]] = {}
     if exists:
@@ -76,11 +81,20 @@ def run_reconcile(
     for t in table_names:
         todo = [s for s in schema_names if s not in done.get(t, set())]
         if todo:
-            img = store.image(t)
-            if source_metrics is not None and img.error in (None, "no source data") and img.snapshot is not None:
-                img = with_source_metrics(img, source_metrics(img, todo))
-            work.append((img, todo))
+            work.append((_with_metrics(store.image(t), todo, source_metrics), todo))
+    _run_batches(store, report_store, run_id, started, work, graded, batch_size)
+    return run_id
+
 
+def _with_metrics(img: TableImage, todo, source_metrics) -> TableImage:
+    if source_metrics is not None and img.error in (None, "no source data") and img.snapshot is not None:
+        return with_source_metrics(img, source_metrics(img, todo))
+    return img
+
+
+def _run_batches(store, report_store, run_id, started, work, graded, batch_size) -> None:
+    """Write the work a batch at a time; a failing batch is retried table by table and a
+    table that still fails becomes ERROR rows."""
     for start in range(0, len(work), batch_size):
         batch = work[start : start + batch_size]
         try:
@@ -91,17 +105,19 @@ def run_reconcile(
                     _write(store, report_store, run_id, started, [(img, todo)], graded)
                 except Exception as e:
                     _write(store, report_store, run_id, started, [(_failed(img, e), todo)], graded)
-    return run_id
 
 
 def _write(store, report_store, run_id, started, batch, graded):
     """One write for a batch; tables that need the same schemas share one plan."""
     spark = store.spark
-    groups: dict[tuple[str, ...], list[TableImage]] = {}
+    groups: dict[tuple[str, ...] | None, list[TableImage]] = {}
     for img, todo in batch:
-        groups.setdefault(tuple(todo), []).append(img)
+        groups.setdefault(None if todo is None else tuple(todo), []).append(img)
     parts = []
     for todo, imgs in groups.items():
+        if todo is None:
+            parts.append(reconcile_pairs(spark, store.schemas().select("schema_name"), imgs, graded=graded))
+            continue
         names = list(todo)
         parts.append(reconcile_pairs(spark, schema_list(spark, names), [_restrict(i, names) for i in imgs], graded=graded))
     report = reduce(lambda a, b: a.unionByName(b), parts)
