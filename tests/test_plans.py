@@ -44,3 +44,13 @@ def test_no_data_sized_single_partition(spark, sf001):
             if "Exchange SinglePartition" in line:
                 # Only the per-partition row counts (one row per sort partition) meet in one task.
                 assert "keys=[_pid" in lines[i + 1], line
+
+
+def test_restart_schema_filter_reaches_scan(spark, sf001):
+    from lakerecon.plans.runs import _restrict
+    from lakerecon.sources.images import ReplicaStore
+
+    img = _restrict(ReplicaStore(spark, sf001).image("EPISODE_ACCOUNT"), ["FINMAIN", "FINBAY"])
+    for df in (img.source, img.snapshot, img.changes):
+        p = plan(df)
+        assert "PushedFilters" in p and "In(schema_name" in p
