@@ -7,11 +7,14 @@ local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Folders written by store_rows in this process, by the frame that reads them.
+_STORED: dict[int, tuple[weakref.ref, str]] = {}
 
 # Settings that suit the reconciliation plans: adaptive execution re-plans joins and
 # coalesces shuffle partitions at runtime, and splits skewed join partitions.
@@ -81,9 +84,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
+def store_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame once to a fresh folder of the shared storage and return it as read from there.
 
-def local_exists(path: str) -> bool:
-    return os.path.exists(path)
+    Cuts the lineage, so later steps neither recompute the frame nor lose it with an executor.
+    ``drop_stored`` removes the folder when nothing reads it any more.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _STORED[id(stored)] = (weakref.ref(stored), path)
+    return stored
+
+
+def drop_stored(stored: DataFrame) -> None:
+    """Remove the folder that ``store_rows`` wrote for this very frame; other frames are left alone."""
+    ref, path = _STORED.pop(id(stored), (None, None))
+    if ref is not None and ref() is stored:
+        jvm = stored.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(stored.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
