@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakerecon.llm.arrays import fields, map_batches, text_bytes
-from lakerecon.llm.components import component_roots
+from lakerecon.llm.components import component_roots, spanning_forest
 from lakerecon.session import store_rows
 
 SHINGLE_WORDS = 3
@@ -66,20 +66,6 @@ def simhash_fingerprints(
     return map_batches(narrow, rows, fields(id=docs.schema[id_col].dataType, fp="long"))
 
 
-def spanning_forest(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For nodes 0..size-1 and links i-j: each node's smallest connected node."""
-    low = np.arange(size)
-    while True:
-        least = np.minimum(low[i], low[j])
-        new = low.copy()
-        np.minimum.at(new, i, least)
-        np.minimum.at(new, j, least)
-        new = new[new]
-        if np.array_equal(new, low):
-            return low
-        low = new
-
-
 def tile_links(left: np.ndarray, right: np.ndarray, max_bits: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all fingerprints of two tiles with ``max_bits`` or fewer differing bits."""
     nodes = left if same else np.concatenate((left, right))
