@@ -79,34 +79,43 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("_text"))
     items = with_shingles(items, "_text").where("size(shingles) > 0").distinct()
     items = items.withColumn("key", F.xxhash64("item", "shingles")).withColumn("item_print", simhash("shingles"))
-    probes = items.select("key", "item", F.size("shingles").alias("m"), "shingles", F.posexplode("shingles").alias("q", "h"))
-    probes = probes.select("key", "item", "m", "q", "h", F.expr("if(q > 0, shingles[q - 1], null)").alias("before"))
+    probes = items.select("key", F.size("shingles").alias("m"), "shingles", F.posexplode("shingles").alias("q", "h"))
+    probes = probes.select("key", "m", "q", "h", F.expr("if(q > 0, shingles[q - 1], null)").alias("before"))
     if probes.count() <= BROADCAST_ROWS:
         probes = F.broadcast(probes)
 
-    texts = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")), "_text")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
+    texts = with_shingles(docs, "_text")
+    both = F.transform("shingles", lambda h, i: F.struct(h.alias("h"), F.get("shingles", i - 1).alias("last")))
     # The outer form keeps the optimizer from making all shingles twice, to look for empty arrays first.
-    places = texts.select("id", "shingles", F.posexplode_outer("shingles").alias("p", "h"))
-    runs = places.join(probes, "h").where("p = 0 or before is null or shingles[greatest(p - 1, 0)] <> before")
-    first = F.greatest(F.col("p") - F.col("q"), F.lit(0))
-    windows = runs.select("id", "key", "item", "m", first.alias("start"), F.slice("shingles", first + 1, F.col("m")).alias("part"))
-    windows = windows.distinct().withColumn("print", simhash("part"))
+    places = texts.select("id", F.posexplode_outer(both).alias("p", "s")).select("id", "p", "s.h", "s.last")
+    runs = places.join(probes, "h").where("last is null or before is null or last <> before")
+    first = F.greatest(F.col("p") - F.col("q"), F.lit(0)).alias("start")
+    starts = runs.select("id", F.struct("key", "m", first).alias("window"))
+    # Only documents with a shared shingle are read again for their windows.
+    starts = starts.groupBy("id").agg(F.collect_set("window").alias("windows")).withColumnRenamed("id", "_id")
+    again = with_shingles(docs.join(starts, F.col("id").eqNullSafe(F.col("_id"))), "_text")
+    windows = again.select("id", "shingles", F.explode("windows").alias("w")).select(
+        "id", "w.*", F.expr("slice(shingles, w.start + 1, w.m)").alias("part")
+    )
+    windows = windows.where("size(part) > 0").distinct().withColumn("print", simhash("part"))
 
     near = F.expr("transform(sequence(0, b.width), i -> if(i = b.width, b.value, b.value ^ shiftleft(1L, i)))")
     index = items.select("key", "item_print", F.explode(_blocks("item_print")).alias("b"))
     index = index.select("key", "item_print", F.col("b.block").alias("block"), F.explode(near).alias("value"))
     looked = windows.select("*", F.explode(_blocks("print")).alias("b")).select("*", "b.block", "b.value").drop("b")
     found = looked.join(index, ["key", "block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    found = found.select("id", "key", "item", "m", "start", "part").distinct()
+    found = found.select("id", "key", "m", "start", "part").distinct()
 
-    window = ["id", "key", "item", "m", "start"]
+    window = ["id", "key", "m", "start"]
     counted = found.select(*window, F.size("part").alias("k"), F.explode("part").alias("h"))
     counted = counted.groupBy(*window, "k", "h").agg(F.count("*").alias("n"))
     wanted = items.select("key", F.explode("shingles").alias("h")).groupBy("key", "h").agg(F.count("*").alias("of"))
     common = counted.join(wanted, ["key", "h"]).groupBy(*window, "k").agg(F.sum(F.least("n", "of")).alias("common"))
     similar = common.withColumn("similarity", F.col("common") / (F.col("k") + F.col("m") - F.col("common")))
     best = F.min(F.struct((-F.col("similarity")).alias("less"), "start")).alias("best")
-    leaks = similar.where(F.col("similarity") >= SIMILARITY).groupBy("id", "item").agg(best)
+    similar = similar.where(F.col("similarity") >= SIMILARITY).join(items.select("key", "item"), "key")
+    leaks = similar.groupBy("id", "item").agg(best)
     return leaks.select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "best.start", (-F.col("best.less")).alias("similarity")
     )
