@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 # Entries that a task's memo of word hashes holds before it starts afresh.
 MEMO_WORDS = 500_000
 LONGS = T.ArrayType(T.LongType())
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+# Odd multipliers that spread bits over a hash.
+_ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def text_bytes(column: str | Column) -> Column:
@@ -70,13 +71,27 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_MEMO.__getitem__, words), np.uint64, len(words))
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hashes of two sequences that follow one another."""
+    out = (a ^ (a >> np.uint64(32))) * _ODD + b
+    return (out ^ (out >> np.uint64(29))) * _MIX
+
+
 def window_hashes(hashes: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
-    """One 64-bit hash for each run of ``size`` consecutive word hashes; none if there are fewer."""
-    if len(hashes) < size:
-        return np.zeros(0, np.uint64)
+    """One 64-bit hash for each run of ``size`` consecutive word hashes; none if there are fewer.
+
+    Runs of 1, 2, 4 ... words are joined to the size wanted.
+    """
     n = len(hashes) - size + 1
-    out = np.full(n, seed, np.uint64)
-    for i in range(size):
-        out = (out ^ hashes[i : i + n]) * _ODD
-        out ^= out >> np.uint64(29)
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    power, width, out, done = hashes * np.uint64(2 * seed + 1), 1, None, 0
+    while done < size:
+        if size & width:
+            part = power[done : done + n]
+            out = part if out is None else _joined(out, part)
+            done += width
+        if done < size:
+            power = _joined(power[:-width], power[width:])
+            width *= 2
     return out

@@ -135,17 +135,24 @@ def _phrases(sources: DataFrame, window: int) -> DataFrame:
 
 
 class PhraseAutomaton:
-    """Aho-Corasick automaton whose letters are words and whose patterns are the phrases' windows.
+    """Aho-Corasick automaton over words that finds where texts share a window with given phrases.
 
+    Its patterns are the phrases cut into pieces of half a window: every window of a phrase holds a
+    whole piece. From each piece found, the match is extended word by word in both directions.
     Each phrase comes with the id of the document that holds its windows first.
     """
 
     def __init__(self, phrases: Iterable[tuple[object, bytes]], window: int):
         self.window, self.letters, self.found = window, {}, ahocorasick.Automaton()
+        self.phrases, size = [], window // 2
+        pieces: dict[str, list[tuple[int, int]]] = {}
         for source, phrase in phrases:
             line = "".join([self._letter(w) for w in phrase.split()])
-            for i in range(len(line) - window + 1):
-                self.found.add_word(line[i : i + window], source)
+            for at in range(0, len(line) - size + 1, size):
+                pieces.setdefault(line[at : at + size], []).append((len(self.phrases), at + size - 1))
+            self.phrases.append((source, line))
+        for piece, places in pieces.items():
+            self.found.add_word(piece, places)
         self.found.make_automaton()
 
     def _letter(self, word: bytes) -> str:
@@ -154,11 +161,24 @@ class PhraseAutomaton:
 
     def starts(self, words: list[bytes], before: object) -> np.ndarray:
         """Whether a window that a document before ``before`` holds starts at each possible place of a text."""
-        codes = np.array([self.letters.get(w, 0) for w in words])
-        line = "".join(map(chr, (codes + 0x800 * (codes >= 0xD800)).tolist()))
-        out = np.zeros(len(words) - self.window + 1, bool)
-        ends = [end for end, source in self.found.iter(line) if source < before]
-        out[np.array(ends, np.int64) - self.window + 1] = True
+        letter = self.letters.get
+        text = "".join([chr(c if c < 0xD800 else c + 0x800) for c in [letter(w, 0) for w in words]])
+        out = np.zeros(max(0, len(words) - self.window + 1), bool)
+        done: dict[tuple[int, int], int] = {}
+        for end, places in self.found.iter(text):
+            for number, at in places:
+                source, phrase = self.phrases[number]
+                shift = end - at
+                if source >= before or done.get((number, shift), -1) >= end:
+                    continue
+                first, last = end, end + 1
+                while first > max(0, shift) and text[first - 1] == phrase[first - 1 - shift]:
+                    first -= 1
+                stop = min(len(text), len(phrase) + shift)
+                while last < stop and text[last] == phrase[last - shift]:
+                    last += 1
+                done[number, shift] = last - 1
+                out[first : max(first, last - self.window + 1)] = True
         return out
 
 
