@@ -55,22 +55,29 @@ def bucket_counts(docs: DataFrame) -> pd.DataFrame:
     return counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas()
 
 
-def log_ratios(counts: pd.DataFrame) -> np.ndarray:
-    """Log ratio of target to corpus for each bucket; 0 for buckets that nothing is known about."""
-    out = np.zeros(BUCKETS)
-    if counts["target"].sum():
-        expected = counts["corpus"] * (counts["target"].sum() / counts["corpus"].sum())
-        out[counts["bucket"]] = np.log((counts["target"] + SMOOTHING) / (expected + SMOOTHING))
+def count_arrays(counts: pd.DataFrame) -> np.ndarray:
+    """N-grams in each bucket: of the corpus in the first row, of the good documents in the second."""
+    out = np.zeros((2, BUCKETS))
+    out[:, counts["bucket"]] = counts[["corpus", "target"]].to_numpy().T
     return out
 
 
-def passage_weight(text: bytes, ratios: np.ndarray) -> float:
-    """Smallest sum of log ratios over a passage's words and pairs; the whole text if it is shorter."""
-    found = ratios[ngram_buckets(text)]
+def passage_weight(text: bytes, good: bool, counts: np.ndarray, part: float) -> float:
+    """Smallest sum of log ratios over a passage's words and pairs; the whole text if it is shorter.
+
+    The document's own n-grams are taken out of both models first. Otherwise those of the good
+    documents that the target model was fitted on would outweigh others by their rare words.
+    ``part`` is the good documents' share of all n-grams.
+    """
+    found = ngram_buckets(text).astype(np.int64)
     n = (len(found) + 1) // 2
-    if not n:
+    if not n or not part:
         return 0.0
-    each = found[:n] + np.append(found[n:], 0.0)
+    buckets, place, own = np.unique(found, return_inverse=True, return_counts=True)
+    target = counts[1, buckets] - (own if good else 0)
+    expected = (counts[0, buckets] - own) * part
+    ratios = np.log((target + SMOOTHING) / (expected + SMOOTHING))[place]
+    each = ratios[:n] + np.append(ratios[n:], 0.0)
     sums = np.concatenate(([0.0], np.cumsum(each)))
     return float((sums[PASSAGE_WORDS:] - sums[:-PASSAGE_WORDS]).min() if n > PASSAGE_WORDS else sums[-1])
 
@@ -115,15 +122,18 @@ def resample(
     sample = sample.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(TARGET_SAMPLE).withColumn("good", F.lit(True))
     texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
     # The sample has a fixed greatest size.
-    ratios = spark.sparkContext.broadcast(log_ratios(bucket_counts(texts.join(F.broadcast(sample), "id", "left"))))
+    texts = texts.join(F.broadcast(sample), "id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
+    counts = count_arrays(bucket_counts(texts))
+    part = float(counts[1].sum() / max(counts[0].sum(), 1))
+    model = spark.sparkContext.broadcast(counts)
 
     @F.pandas_udf("double")
-    def weight(text: pd.Series) -> pd.Series:
-        return pd.Series([passage_weight(t, ratios.value) for t in text], dtype="float64")
+    def weight(text: pd.Series, good: pd.Series) -> pd.Series:
+        return pd.Series([passage_weight(t, g, model.value, part) for t, g in zip(text, good)], dtype="float64")
 
     # An even number in (0, 1) that depends on the id alone.
     even = (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = texts.select("id", weight("text").alias("log_weight"), (-F.log(-F.log(even))).alias("gumbel"))
+    scored = texts.select("id", weight("text", "good").alias("log_weight"), (-F.log(-F.log(even))).alias("gumbel"))
     scored = scored.withColumn("sample_key", F.col("log_weight") + TEMPERATURE * F.col("gumbel"))
     scored = store_rows(scored.withColumn("key", F.floor(F.col("sample_key") * (1 << 30)).cast("long")), "sample-keys")
     k = round(scored.count() * share)
