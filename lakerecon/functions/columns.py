@@ -116,3 +116,9 @@ def change_file_name_at(ts_literal: str) -> str:
 
     t = datetime.fromisoformat(ts_literal)
     return t.strftime("%Y%m%d-%H%M%S") + f"{t.microsecond // 1000:03d}.csv"
+
+
+def whole_quotient(value: Column, width: int) -> Column:
+    """floor(value / width) for whole numbers of any size, without rounding through doubles."""
+    v, w = value.cast("decimal(38,0)"), F.lit(str(width)).cast("decimal(38,0)")
+    return ((v - F.pmod(v, w)) / w).cast("decimal(38,0)")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakerecon.functions.columns import DEC, is_flag, zero_if_null
+from lakerecon.functions.columns import DEC, is_flag, whole_quotient, zero_if_null
 
 
 def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -107,7 +107,7 @@ def key_bucket_drift(source: DataFrame, current: DataFrame, key: str, width: int
     """Per schema and block of ``width`` key values: source and lake key counts and sums,
     for blocks where they differ. One union, one grouped aggregation."""
     k = F.col(key)
-    bucket = F.floor(k / F.lit(width)).cast("long").alias("bucket")
+    bucket = whole_quotient(k, width).cast("long").alias("bucket")
 
     def side(df, s):
         return df.where(k.isNotNull()).select(

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakerecon.functions.columns import whole_quotient
+
 DEC = "decimal(38,0)"
 
 
@@ -84,7 +86,7 @@ def key_range_bisection(
     rel = keys.join(F.broadcast(lo.select("schema_name", "lo")), "schema_name").withColumn("off", F.col("k") - F.col("lo"))
 
     def block(level):
-        return F.floor(F.col("off") / _big(fanout ** (depth - level))).cast(DEC)
+        return whole_quotient(F.col("off"), fanout ** (depth - level))
 
     # Levels with few blocks cost a full pass each but narrow little: start at the deepest
     # level whose blocks per schema stay within first_blocks.
@@ -96,13 +98,13 @@ def key_range_bisection(
         width = fanout ** (depth - level)
         rows = rel.withColumn("blk", block(level))
         if differing is not None:
-            rows = rows.withColumn("parent", F.floor(F.col("blk") / F.lit(fanout)).cast(DEC)).join(
+            rows = rows.withColumn("parent", whole_quotient(F.col("blk"), fanout)).join(
                 differing.select("schema_name", F.col("blk").alias("parent")), ["schema_name", "parent"], "left_semi"
             )
         agg = rows.groupBy("schema_name", "blk").agg(
             F.sum("s").alias("s"), F.sum("l").alias("l"),
             F.sum(F.col("k") * F.col("s")).alias("ks"), F.sum(F.col("k") * F.col("l")).alias("kl"),
-            F.sum(F.col("h") * F.col("s")).alias("hs"), F.sum(F.col("h") * F.col("l")).alias("hl"),
+            F.sum((F.col("h") * F.col("s")).cast(DEC)).alias("hs"), F.sum((F.col("h") * F.col("l")).cast(DEC)).alias("hl"),
         )
         same = (F.col("s") == F.col("l")) & F.col("ks").eqNullSafe(F.col("kl")) & (F.col("hs") == F.col("hl"))
         differing = _stash(agg.where(~same).select("schema_name", "blk"), f"{work_dir}/level={level}")

@@ -33,8 +33,7 @@ def _restrict(img: TableImage, schemas: list[str]) -> TableImage:
 
 
 def _failed(img: TableImage, err: Exception) -> TableImage:
-    msg = f"{type(err).__name__}: {str(err).splitlines()[0] if str(err) else ''}"[:500]
-    return replace(img, error=f"failed: {msg}")
+    return replace(img, error=f"failed: {type(err).__name__}: {err}")
 
 
 def run_reconcile(
@@ -59,9 +58,9 @@ def run_reconcile(
     exists = path_exists(spark, report_store)
     started = (run_started_at(spark, report_store, run_id) if exists else None) or datetime.now(timezone.utc).replace(tzinfo=None)
     table_names = [r["table_name"] for r in store.catalog_rows()] if tables is None else parse_name_list(tables)
-    if schemas is None and not exists:
+    if schemas is None and not exists and source_metrics is None:
         # A fresh run over the site schema list: every pair is to do, no list is needed.
-        work = [(_with_metrics(store.image(t), None, source_metrics), None) for t in table_names]
+        work = [(store.image(t), None) for t in table_names]
         _run_batches(store, report_store, run_id, started, work, graded, batch_size)
         return run_id
     if schemas is None:
@@ -88,7 +87,10 @@ def run_reconcile(
 
 def _with_metrics(img: TableImage, todo, source_metrics) -> TableImage:
     if source_metrics is not None and img.error in (None, "no source data") and img.snapshot is not None:
-        return with_source_metrics(img, source_metrics(img, todo))
+        try:
+            return with_source_metrics(img, source_metrics(img, todo))
+        except Exception as e:
+            return _failed(img, e)
     return img
 
 
