@@ -12,6 +12,7 @@ import uuid
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Folders written by store_rows in this process, by the frame that reads them.
 _STORED: dict[int, tuple[weakref.ref, str]] = {}
@@ -84,6 +85,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_by_schema(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table partitioned by ``schema_name``, whose values stay text even if all are digits."""
+    found = spark.read.parquet(path).schema
+    found["schema_name"].dataType = T.StringType()
+    return spark.read.schema(found).parquet(path)
+
+
 def store_rows(df: DataFrame, name: str) -> DataFrame:
     """Write a frame once to a fresh folder of the shared storage and return it as read from there.
 

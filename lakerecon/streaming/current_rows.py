@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakerecon.functions.columns import is_flag, is_valid_flag
+from lakerecon.session import read_by_schema
 from lakerecon.streaming import state_log
 
 
@@ -97,7 +98,7 @@ def read_current_rows(
         m = spark.read.parquet(f"{path}/base/v={v}/marker").first()
         if upto is None or (m.latest_upto <= upto[0] and m.null_upto <= upto[1]):
             after = (m.latest_upto, m.null_upto)
-            base = spark.read.parquet(f"{path}/base/v={v}/rows").select(*out_cols)
+            base = read_by_schema(spark, f"{path}/base/v={v}/rows").select(*out_cols)
 
     def window(df, i):
         df = df.where(F.col("batch_id") > after[i])
