@@ -206,7 +206,7 @@ def replay_reconcile(spark: SparkSession, root: str, table: str = ACCOUNT_TABLE)
     """Grade source aggregates against the same aggregates over the replayed current rows."""
     st = store(spark, root)
     img = st.image(table)
-    cur = replay_current_rows(img.snapshot, img.changes, img.key, img.columns)
+    cur = replay_current_rows(img.snapshot, img.changes, img.key, [img.key])
     lake = _side_metrics(cur, img.key, "lake")
     src = _side_metrics(img.source, img.key, "source")
     z, zd = F.lit(0).cast("long"), F.lit(0).cast("decimal(38,0)")
@@ -236,7 +236,7 @@ def ledger_vs_replay_gap(spark: SparkSession, root: str, table: str = ACCOUNT_TA
         F.col("distinct_keys").alias("ledger_distinct"),
         F.col("key_sum").alias("ledger_key_sum"),
     )
-    cur = replay_current_rows(img.snapshot, img.changes, img.key, img.columns)
+    cur = replay_current_rows(img.snapshot, img.changes, img.key, [img.key])
     rep = _side_metrics(cur, img.key, "replay")
     z, zd = F.lit(0).cast("long"), F.lit(0).cast("decimal(38,0)")
     out = led.join(rep, "schema_name", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakerecon.functions.columns import change_file_time, is_flag, is_valid_flag
 
@@ -125,9 +126,9 @@ def approx_distinct_keys(source: DataFrame, snapshot: DataFrame, changes: DataFr
     """
 
     def est(df, name):
-        return df.groupBy("schema_name").agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_k)).alias(name)
-        )
+        # Sketches take no decimals, whose text is as good.
+        k = F.col(key).cast("string") if isinstance(df.schema[key].dataType, T.DecimalType) else F.col(key)
+        return df.groupBy("schema_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg(k, lg_k)).alias(name))
 
     lake = snapshot.select("schema_name", key).unionByName(changes.where(is_flag("op", "I")).select("schema_name", key))
     z = F.lit(0).cast("long")

@@ -57,7 +57,6 @@ def key_range_bisection(
     work_dir: str,
     fanout: int = 1024,
     leaf_width: int = 4096,
-    max_levels: int = 20,
     first_blocks: int = 65536,
 ) -> DataFrame:
     """Keys whose source and lake row counts differ, found by range bisection.
@@ -108,7 +107,7 @@ def key_range_bisection(
         )
         same = (F.col("s") == F.col("l")) & F.col("ks").eqNullSafe(F.col("kl")) & (F.col("hs") == F.col("hl"))
         differing = _stash(agg.where(~same).select("schema_name", "blk"), f"{work_dir}/level={level}")
-        if width <= leaf_width or level >= max_levels or differing.isEmpty():
+        if width <= leaf_width or differing.isEmpty():
             break
         level += 1
 

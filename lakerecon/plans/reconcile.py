@@ -9,6 +9,7 @@ column) give ERROR rows without stopping the other tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -255,6 +256,15 @@ def schema_list(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "schema_name string")
 
 
+def restrict_schemas(img: TableImage, names: list[str]) -> TableImage:
+    """The image with only the rows of the named schemas; the filter reaches the scans."""
+
+    def only(df):
+        return None if df is None else df.where(F.col("schema_name").isin(names))
+
+    return replace(img, source=only(img.source), snapshot=only(img.snapshot), changes=only(img.changes))
+
+
 def reconcile_all(store: ReplicaStore, graded: bool = False) -> DataFrame:
     """Batch run: every site schema x every catalog table."""
     images = [store.image(r["table_name"]) for r in store.catalog_rows()]
@@ -269,15 +279,14 @@ def reconcile_selected(store: ReplicaStore, schemas, tables, graded: bool = Fals
     """
     s = parse_name_list(schemas)
     t = parse_name_list(tables)
-    images = [store.image(name) for name in t]
+    images = [restrict_schemas(store.image(name), s) for name in t]
     return reconcile_pairs(store.spark, schema_list(store.spark, s), images, graded=graded)
 
 
 def reconcile_table(store: ReplicaStore, schema_name: str, table_name: str, graded: bool = False) -> DataFrame:
     """The three report rows of one schema and table."""
-    return reconcile_pairs(
-        store.spark, schema_list(store.spark, [schema_name]), [store.image(table_name)], graded=graded
-    )
+    img = restrict_schemas(store.image(table_name), [schema_name])
+    return reconcile_pairs(store.spark, schema_list(store.spark, [schema_name]), [img], graded=graded)
 
 
 def severity_summary(report: DataFrame) -> DataFrame:

@@ -13,20 +13,27 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns a full-load or change image adds to the source columns.
 LAKE_COLUMNS = ("schema_name", "file_name", "line_no", "op")
 
-# The catalog is metadata: it is read on the driver to plan one branch per table. A catalog
-# larger than this is refused rather than silently planned as one huge union.
-MAX_CATALOG_ROWS = 100_000
+WHOLE_NUMBER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
 
-WHOLE_NUMBER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
+def whole_keys(df: DataFrame | None, key: str) -> DataFrame | None:
+    """The frame with a key of scaled decimals as whole numbers; other keys stay as they are.
 
-def is_whole_number(dt: T.DataType) -> bool:
-    return isinstance(dt, WHOLE_NUMBER_TYPES) or (isinstance(dt, T.DecimalType) and dt.scale == 0)
+    Databases give ids such scales where the column has no stated precision. A key with a
+    fractional part fails the table when its rows are read.
+    """
+    kind = None if df is None else df.schema[key].dataType
+    if not isinstance(kind, T.DecimalType) or kind.scale == 0:
+        return df
+    whole = F.col(key).cast("decimal(38,0)")
+    message = F.concat(F.lit(f"key column {key} holds the fractional value "), F.col(key).cast("string"))
+    return df.withColumn(key, F.when(F.col(key) % 1 != 0, F.raise_error(message).cast("decimal(38,0)")).otherwise(whole))
 
 
 def key_is_checkable(key_column: str | None, keyed: bool | None, table_name: str, excluded=()) -> bool:
@@ -98,10 +105,7 @@ class ReplicaStore:
     def catalog_rows(self) -> list:
         """The catalog on the driver, in table order; it drives planning, one branch per table."""
         if self._catalog_rows is None:
-            rows = self.catalog().limit(MAX_CATALOG_ROWS + 1).collect()
-            if len(rows) > MAX_CATALOG_ROWS:
-                raise ValueError(f"table_catalog has more than {MAX_CATALOG_ROWS} rows; split the work list")
-            self._catalog_rows = rows
+            self._catalog_rows = self.catalog().collect()
         return self._catalog_rows
 
     def catalog_entry(self, table_name: str):
@@ -125,10 +129,7 @@ class ReplicaStore:
         try:
             if r["source_data"] is not None:
                 img.source = self.table(r["source_data"])
-            if r["snapshot_data"] is not None:
-                img.snapshot = self.table(r["snapshot_data"])
-            if r["change_data"] is not None:
-                img.changes = self.table(r["change_data"])
+            img.snapshot, img.changes = self.lake_rows(r, img.source)
         except Exception as e:  # a missing or unreadable table fails only this table
             img.error = f"cannot read table images: {type(e).__name__}: {str(e).splitlines()[0]}"
             return img
@@ -149,10 +150,17 @@ class ReplicaStore:
             img.key = resolve_column(typed.columns, r["key_column"])
             if img.key is None:
                 img.error = f"key column {r['key_column']} not found"
-            elif not is_whole_number(typed.schema[img.key].dataType):
+            elif not isinstance(typed.schema[img.key].dataType, WHOLE_NUMBER_TYPES):
                 img.error = f"key column {img.key} is not a whole-number type"
+            else:
+                img.source, img.snapshot, img.changes = (whole_keys(df, img.key) for df in (img.source, img.snapshot, img.changes))
         return img
 
+    def lake_rows(self, entry, source: DataFrame | None) -> tuple[DataFrame | None, DataFrame | None]:
+        """Full-load and change rows of a catalog entry, None where it names no table for them."""
+        snapshot, changes = (None if entry[c] is None else self.table(entry[c]) for c in ("snapshot_data", "change_data"))
+        return snapshot, changes
+
     def images(self, with_data: bool = True) -> list[TableImage]:
         """Images of every catalog table; with ``with_data`` only those that resolved cleanly."""
         out = [self.image(r["table_name"]) for r in self.catalog_rows()]

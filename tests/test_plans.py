@@ -47,10 +47,23 @@ def test_no_data_sized_single_partition(spark, sf001):
 
 
 def test_restart_schema_filter_reaches_scan(spark, sf001):
-    from lakerecon.plans.runs import _restrict
+    from lakerecon.plans.reconcile import restrict_schemas
     from lakerecon.sources.images import ReplicaStore
 
-    img = _restrict(ReplicaStore(spark, sf001).image("EPISODE_ACCOUNT"), ["FINMAIN", "FINBAY"])
+    img = restrict_schemas(ReplicaStore(spark, sf001).image("EPISODE_ACCOUNT"), ["FINMAIN", "FINBAY"])
     for df in (img.source, img.snapshot, img.changes):
         p = plan(df)
         assert "PushedFilters" in p and "In(schema_name" in p
+
+
+def test_one_schema_is_filtered_in_every_scan(spark, sf001):
+    assert plan(reconcile.reconcile_table(spark, sf001)).count("EqualTo(schema_name,FINBAY)") == 3
+
+
+def test_replay_of_keys_reads_no_payload(spark, sf001):
+    jobs = (
+        replay.lost_source_keys, replay.lake_only_keys, replay.key_bucket_drift,
+        reconcile.replay_reconcile, reconcile.ledger_vs_replay_gap,
+    )
+    for job in jobs:
+        assert "remarks" not in plan(job(spark, sf001)), job.__name__
