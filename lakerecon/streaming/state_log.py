@@ -9,10 +9,14 @@ key wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakerecon.session import path_exists
+
 
 def batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -21,9 +25,27 @@ def batch_writer(path: str):
     return write
 
 
-def start(df: DataFrame, path: str, checkpoint: str, output_mode: str, available_now: bool = True) -> StreamingQuery:
-    """Start ``df`` writing each micro-batch to ``path``; ``available_now`` drains what is there."""
-    w = df.writeStream.outputMode(output_mode).foreachBatch(batch_writer(path)).option("checkpointLocation", checkpoint)
+def start(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    output_mode: str,
+    available_now: bool = True,
+    then: Callable[[int], None] | None = None,
+) -> StreamingQuery:
+    """Start ``df`` writing each micro-batch to ``path``; ``available_now`` drains what is there.
+
+    ``then`` is called with the number of each batch once it is logged, and again if the batch is
+    repeated after a failure.
+    """
+    log = batch_writer(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log(batch, batch_id)
+        if then is not None:
+            then(batch_id)
+
+    w = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -34,6 +56,8 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     st = T._parse_datatype_string(schema)
     st = T.StructType([*st.fields, T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], st)
     return spark.read.schema(st).parquet(path)
 
 

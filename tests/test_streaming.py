@@ -1,12 +1,15 @@
 """Streaming jobs reach the batch answers when changes arrive in pieces and out of order."""
 
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from lakerecon.operators.ledger import lake_metrics
 from lakerecon.operators.replay import replay_current_rows
+from lakerecon.plans.reconcile import reconcile_pairs
 from lakerecon.sources.images import ReplicaStore
+from lakerecon.streaming.alerts import current_alerts, start_alert_stream
 from lakerecon.streaming.change_ledger import start_ledger_stream, stream_lake_metrics
 from lakerecon.streaming.current_rows import read_current_rows, start_current_rows_stream
 from tests.helpers import rows
@@ -21,14 +24,34 @@ def arrivals(spark, changes):
 def test_stream_ledger_equals_batch(spark, odd):
     img = ReplicaStore(spark, odd).image("EPISODE_ACCOUNT")
     out = tempfile.mkdtemp(prefix="stream-")
-    q = start_ledger_stream(arrivals(spark, img.changes), img.key, out + "/log", out + "/ckpt")
-    q.awaitTermination()
+    stream = arrivals(spark, img.changes)
+    start_ledger_stream(stream, img.key, out + "/log", out + "/ckpt").awaitTermination()
     got = stream_lake_metrics(spark, out + "/log", img.snapshot, img.key, True)
     want = lake_metrics(img.snapshot, img.changes, img.key, True)
     assert rows(got.select(*want.columns)) == rows(want)
     # A restart with nothing new changes nothing.
-    q = start_ledger_stream(arrivals(spark, img.changes.limit(0)), img.key, out + "/log2", out + "/ckpt2")
-    q.awaitTermination()
+    start_ledger_stream(stream, img.key, out + "/log", out + "/ckpt").awaitTermination()
+    again = stream_lake_metrics(spark, out + "/log", img.snapshot, img.key, True)
+    assert rows(again.select(*want.columns)) == rows(want)
+
+
+def test_alerts_follow_each_batch_and_resume(spark, odd):
+    store = ReplicaStore(spark, odd)
+    img, schemas = store.image("EPISODE_ACCOUNT"), store.schemas().select("schema_name")
+    base = tempfile.mkdtemp(prefix="alerts-")
+    late = F.col("file_name") >= "20190101"
+    stream = spark.readStream.schema(img.changes.schema).option("recursiveFileLookup", "true")
+
+    def expected(changes):
+        report = reconcile_pairs(spark, schemas, [replace(img, changes=changes)])
+        return rows(report.where(F.col("severity").isin("LOW", "MEDIUM", "HIGH")).select(*found.columns))
+
+    for name, part, so_far in (("a", ~late, img.changes.where(~late)), ("b", late, img.changes)):
+        img.changes.where(part).coalesce(1).write.parquet(f"{base}/in/{name}")
+        start_alert_stream(stream.parquet(base + "/in"), schemas, img, base + "/out", base + "/ckpt").awaitTermination()
+        found = current_alerts(spark, base + "/out")
+        assert rows(found) == expected(so_far)
+    assert spark.read.parquet(base + "/out/alerts").select("batch_id").distinct().count() >= 3
 
 
 def test_stream_current_rows_equal_replay(spark, odd):
