@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.functions.columns import DEC, is_flag, whole_quotient, zero_if_null
@@ -42,39 +42,47 @@ def _single_rows(df: DataFrame, key: str, payload: list[str]) -> DataFrame:
     return g.where(F.col("n") == 1).select("schema_name", key, "r")
 
 
-def matched_columns(source: DataFrame, current: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """For keys with exactly one row on each side: one row per payload column with both
-    values as text and whether they differ (exact, NULL equals NULL)."""
-    payload = [c for c in columns if c != key]
+def _matched_rows(source: DataFrame, current: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    """For keys with exactly one row on each side: both payloads, ``s`` and ``l``."""
     s = _single_rows(source, key, payload).withColumnRenamed("r", "s")
     lk = _single_rows(current, key, payload).withColumnRenamed("r", "l")
-    both = s.join(lk, ["schema_name", key])
-    cells = F.array(
-        *[
+    return s.join(lk, ["schema_name", key])
+
+
+def _differs(column: str) -> Column:
+    """Whether both sides differ in a column (exact, NULL equals NULL)."""
+    return ~F.col("s")[column].eqNullSafe(F.col("l")[column])
+
+
+def payload_mismatches(source: DataFrame, current: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Every column whose value differs for keys held once on both sides, with both values as text."""
+    payload = [c for c in columns if c != key]
+    cells = [
+        F.when(
+            _differs(c),
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col("s")[c].cast("string").alias("source_value"),
                 F.col("l")[c].cast("string").alias("lake_value"),
-                (~F.col("s")[c].eqNullSafe(F.col("l")[c])).alias("differs"),
-            )
-            for c in payload
-        ]
-    )
-    return both.select("schema_name", key, F.inline(cells))
-
-
-def payload_mismatches(source: DataFrame, current: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Every column whose value differs for keys held once on both sides."""
-    m = matched_columns(source, current, key, columns)
-    return m.where("differs").select("schema_name", key, "column_name", "source_value", "lake_value")
+            ),
+        )
+        for c in payload
+    ]
+    both = _matched_rows(source, current, key, payload)
+    return both.select("schema_name", key, F.inline(F.array_compact(F.array(*cells))))
 
 
 def column_mismatch_counts(source: DataFrame, current: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per schema and payload column: matched keys and how many of them differ."""
-    m = matched_columns(source, current, key, columns)
-    return m.groupBy("schema_name", "column_name").agg(
-        F.count(F.lit(1)).alias("matched_keys"), F.count_if("differs").cast("long").alias("mismatches")
+    payload = [c for c in columns if c != key]
+    counts = _matched_rows(source, current, key, payload).groupBy("schema_name").agg(
+        F.count(F.lit(1)).alias("matched_keys"), *[F.count_if(_differs(c)).alias(f"differ_{k}") for k, c in enumerate(payload)]
     )
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.col("matched_keys"), F.col(f"differ_{k}").alias("mismatches"))
+        for k, c in enumerate(payload)
+    ]
+    return counts.select("schema_name", F.inline(F.array(*cells)))
 
 
 def row_multiset_diff(source: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
