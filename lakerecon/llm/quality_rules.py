@@ -23,6 +23,8 @@ SPACES = b" \t\n\v\f\r"
 CAPITALS = bytes(range(65, 91))
 CONTINUATION = bytes(range(0x80, 0xC0))
 REPEAT_WINDOW = 5
+# Distinct words are counted in blocks of this many, as their share shrinks with a text's length.
+BLOCK_WORDS = 1000
 # Common English insults.
 INSULTS = (
     "asshole bastard bitch clown coward creep cretin degenerate disgusting dumbass filthy fool idiot idiotic imbecile "
@@ -60,7 +62,8 @@ RULES = (
     Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", 0.05, 0.3, "repetition"),
     Rule("repeated_words", "n_repeat_words / nullif(n_words, 0)", 0.05, 0.2, "repetition"),
     Rule("capitals", "n_capitals / nullif(word_chars, 0)", 0.1, 0.3, "capitals"),
-    Rule("few_words", "if(n_words >= 50, 1 - n_distinct_words / least(n_words, 1000), null)", 0.75, 0.9, "repetition"),
+    # A fault of its own: few words in random order pass both rules on repetition, which would outvote this one.
+    Rule("few_words", f"if(n_words >= 50, 1 - n_distinct_words / least(n_words, {BLOCK_WORDS}), null)", 0.75, 0.9, "vocabulary"),
     Rule("insults", "n_insults", 0, 0, "insults"),
 )
 # A document is clean or has one main fault.
@@ -86,6 +89,12 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def fewest_distinct(words: list[bytes]) -> int:
+    """Distinct words in the block that has the fewest. The last block ends with the text and may overlap."""
+    last = max(len(words) - BLOCK_WORDS, 0)
+    return min(len(set(words[at : at + BLOCK_WORDS])) for at in (*range(0, last, BLOCK_WORDS), last))
+
+
 def text_counts(text: bytes) -> tuple[int, ...]:
     """The numbers that the rules look at, in the order of ``COUNTS``."""
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
@@ -96,7 +105,7 @@ def text_counts(text: bytes) -> tuple[int, ...]:
         len(lines) - len(set(lines)),
         repeated_words(words),
         len(lines),
-        len(set(words[:1000])),
+        fewest_distinct(words),
         len(text) - len(text.translate(None, CAPITALS)),
         len(_INSULT.findall(text.lower())),
     )

@@ -177,6 +177,15 @@ def test_quality_rules(docs, texts):
     assert text_counts(b"a b c d e f a b c d e")[4] == 10
 
 
+def test_few_words_late_in_a_text(spark):
+    # Made-up junk after a normal beginning: few words, in an order that seldom repeats.
+    rng = random.Random(9)
+    junk = " ".join(rng.choice([f"w{k}" for k in range(20)]) for _ in range(1500))
+    rows = [(k, prose(k, 1200)) for k in range(40)] + [(100, prose(100, 1000) + " " + junk), (101, junk + " " + prose(101, 1000))]
+    kept = {r.doc_id: r.quality.kept for r in rate_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {k: k < 100 for k in kept}
+
+
 def test_quality_rules_on_labels(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rated = rate_documents(spark.read.parquet(f"{root}/documents.parquet"))
