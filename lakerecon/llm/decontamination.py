@@ -1,7 +1,8 @@
 """Documents that hold benchmark items, found with SQL functions only.
 
-A window is as long as an item and starts where a run of shared five-word shingles says the item
-would start, as a window without a shared shingle can't be similar. Windows and items get SimHash
+A window is as long as an item and is placed by the runs of five-word shingles that both share, as a
+window without a shared shingle can't be similar: it starts where a run says that the item would
+start, starts with the run, or ends with it. So an item is found with its parts in another order, too. Windows and items get SimHash
 fingerprints over their shingles. Fingerprints are split into blocks; two within ``RADIUS`` bits
 agree in one block but for one bit at most, so looking up each block and its one-bit neighbours
 returns every pair in the radius. Pairs found are then compared exactly, by weighted shingles.
@@ -80,18 +81,22 @@ def find_leaks(
     items = with_shingles(items, "_text").where("size(shingles) > 0").distinct()
     items = items.withColumn("key", F.xxhash64("item", "shingles")).withColumn("item_print", simhash("shingles"))
     probes = items.select("key", F.size("shingles").alias("m"), "shingles", F.posexplode("shingles").alias("q", "h"))
-    probes = probes.select("key", "m", "q", "h", F.expr("if(q > 0, shingles[q - 1], null)").alias("before"))
+    beside = [F.get("shingles", F.col("q") - 1).alias("before"), F.get("shingles", F.col("q") + 1).alias("after")]
+    probes = probes.select("key", "m", "q", "h", *beside)
     if probes.count() <= BROADCAST_ROWS:
         probes = F.broadcast(probes)
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
     texts = with_shingles(docs, "_text")
-    both = F.transform("shingles", lambda h, i: F.struct(h.alias("h"), F.get("shingles", i - 1).alias("last")))
+    around = lambda h, i: F.struct(h.alias("h"), F.get("shingles", i - 1).alias("last"), F.get("shingles", i + 1).alias("next"))
+    both = F.transform("shingles", around)
     # The outer form keeps the optimizer from making all shingles twice, to look for empty arrays first.
-    places = texts.select("id", F.posexplode_outer(both).alias("p", "s")).select("id", "p", "s.h", "s.last")
-    runs = places.join(probes, "h").where("last is null or before is null or last <> before")
-    first = F.greatest(F.col("p") - F.col("q"), F.lit(0)).alias("start")
-    starts = runs.select("id", F.struct("key", "m", first).alias("window"))
+    places = texts.select("id", F.posexplode_outer(both).alias("p", "s")).select("id", "p", "s.h", "s.last", "s.next")
+    begins, ends = (f"({a} is null or {b} is null or {a} <> {b})" for a, b in (("last", "before"), ("next", "after")))
+    runs = places.join(probes, "h").where(f"{begins} or {ends}")
+    firsts = f"array(if({begins}, p - q, null), if({begins}, p, null), if({ends}, p - m + 1, null))"
+    runs = runs.select("id", "key", "m", F.explode(F.expr(firsts)).alias("first")).where("first is not null")
+    starts = runs.select("id", F.struct("key", "m", F.greatest("first", F.lit(0)).alias("start")).alias("window"))
     # Only documents with a shared shingle are read again for their windows.
     starts = starts.groupBy("id").agg(F.collect_set("window").alias("windows")).withColumnRenamed("id", "_id")
     again = with_shingles(docs.join(starts, F.col("id").eqNullSafe(F.col("_id"))), "_text")

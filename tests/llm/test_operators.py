@@ -116,6 +116,16 @@ def test_leaks(spark, docs):
     assert find_leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_leaks_in_another_order(spark):
+    item = prose(30, 59).split()
+    swapped, thirds = item[29:] + item[:29], item[40:] + item[20:40] + item[:20]
+    rows = [(k, " ".join([prose(31, 100), *parts, prose(32, 80)])) for k, parts in enumerate((swapped, thirds, item[:29]))]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.start, r.similarity) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
+    # Each cut costs four of the item's 55 shingles, and the text has four others there.
+    assert found == {0: (100, 51 / 59)}
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "http://a", "<p>é"), (1, None, "<p>é"), (2, "http://b c", None), (5, "u", ""), (4, "u", "\r\n\r\nWARC/1.1\r\n")]
     path = new_work_path(spark, "test-archives")
