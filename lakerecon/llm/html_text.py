@@ -2,12 +2,14 @@
 
 Every block of text gives points for its length and commas to the elements around it, less with
 distance. An element's points shrink by the share of its text that lies in links. The element with
-the most points is the article, together with those of its siblings that score close to it.
+the most points is the article. What stands beside it or beside an element around it, such as a title
+or a short section, belongs to it unless it is mostly links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -42,7 +44,9 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 SPACES = re.compile(r"\s+")
-SIBLING_SHARE = 0.2
+# What stands beside the article is left out if more of its text than this lies in links, unless it is
+# a sibling with this share of the article's points.
+LINKED_SHARE, SIBLING_SHARE = 0.5, 0.2
 # Elements above a block that get points from it; each gets half of what the one below it gets.
 LEVELS = 12
 
@@ -139,22 +143,35 @@ def main_text(html: str) -> str:
     best = max(scored.values(), key=Node.score)
     while best.parent is not None and best.tag not in ("article", "main") and inside_article(best.parent):
         best = best.parent
-    chosen = {id(best)} | {
-        id(n) for n in scored.values() if n.parent is best.parent and n.score() >= SIBLING_SHARE * best.score()
-    }
+    around, node = set(), best.parent
+    while node is not None:
+        around.add(id(node))
+        node = node.parent
 
-    known: dict[int, bool] = {}
+    known: dict[int, Node] = {}
 
-    def within(node: Node | None) -> bool:
+    def branch(node: Node) -> Node:
+        """The element that holds a block and stands beside the article or beside an element around it."""
         path = []
-        while node is not None and id(node) not in known and id(node) not in chosen:
+        while id(node) not in known and id(node) not in around and node is not best and id(node.parent) not in around:
             path.append(id(node))
             node = node.parent
-        inside = node is not None and (id(node) in chosen or known[id(node)])
-        known.update(dict.fromkeys(path, inside))
-        return inside
-
-    return "\n".join([text for node, text, _ in blocks if within(node)])
+        found = known.get(id(node), node)
+        known.update(dict.fromkeys(path, found))
+        return found
+
+    branches = [branch(node) for node, _, _ in blocks]
+    chars: Counter = Counter()
+    in_links: Counter = Counter()
+    for top, (_, text, linked) in zip(branches, blocks):
+        chars[id(top)] += len(text)
+        in_links[id(top)] += linked
+
+    def belongs(top: Node) -> bool:
+        few_links = in_links[id(top)] <= LINKED_SHARE * chars[id(top)]
+        return top is best or few_links or top.parent is best.parent and top.score() >= SIBLING_SHARE * best.score()
+
+    return "\n".join([text for top, (_, text, _) in zip(branches, blocks) if belongs(top)])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -233,3 +233,10 @@ def test_page_text(spark):
     assert main_text(page) == "A & B\nSome text, long enough.\nMore text"
     rows = spark.createDataFrame([(1, None, page, "x"), (2, "u", None, "x")], "page_id long, url string, html string, text string")
     assert {r.page_id: r.n_chars for r in extract_text(rows).collect()} == {1: len(main_text(page)), 2: 0}
+
+
+def test_page_text_beside_the_longest_part():
+    long = "".join(f"<p>{prose(k, 40)}</p>" for k in range(20))
+    menu = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+    page = f"<body><h1>Title</h1>{menu}<div><h2>Part</h2><p>Lead</p><div>{long}</div><div><p>Short section</div></div>"
+    assert main_text(page).split("\n") == ["Title", "Part", "Lead", *(prose(k, 40) for k in range(20)), "Short section"]
