@@ -3,13 +3,15 @@
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. Other words may still
 reveal one of them, such as the name that always stands beside a phone number. How much a term
 reveals is estimated from the corpus: the pointwise mutual information of term and entity, as a
-share of the information that names the entity. Terms above a threshold are removed as well, or
-generalised if they are written like a name.
+share of the information that names the entity. One text alone shows no link between the two, so thin
+evidence counts for less. Terms above a threshold are removed as well, or generalised if they are
+written like a name.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -32,9 +34,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 # Words on either side of an entity that may reveal it.
+NEAR_WORDS = 20
+# Texts with the same words this close to an entity on either side are copies and count as one context.
 CONTEXT_WORDS = 5
-# A term must stand near an entity in this many different contexts, copies not counted.
-LEAST_CONTEXTS = 3
 # Share of an entity's information that a term may reveal.
 THRESHOLD = 0.8
 # Terms that are looked for in one pass over the texts; more take further passes.
@@ -82,19 +84,35 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
+def near_entities(text: str) -> dict[str, tuple[str, set[str]]]:
+    """For each entity of a text the words around its first place, and the terms near any of its places."""
+    spans = personal_spans(text)
+    if not spans:
+        return {}
+    found = list(TERM.finditer(text))
+    starts, ends, terms = [m.start() for m in found], [m.end() for m in found], [m[0].lower() for m in found]
+    out: dict[str, tuple[str, set[str]]] = {}
+    for kind, a, b in spans:
+        before, after = bisect_right(ends, a), bisect_left(starts, b)
+        near = lambda n: terms[max(0, before - n) : before] + terms[after : after + n]
+        entity = text[a:b].lower() if kind < 2 else "".join(DIGIT.findall(text[a:b]))
+        out.setdefault(f"{kind}:{entity}", (" ".join(near(CONTEXT_WORDS)), set()))[1].update(near(NEAR_WORDS))
+    return out
+
+
 def _contexts(texts: DataFrame) -> DataFrame:
-    """Terms near entities: hashes of the entity and of the words around it, and the term, once per text."""
+    """Terms near entities: hashes of the entity and its context, and the term, once per text.
 
-    def rows(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    Each entity of a text also has a row without a term.
+    """
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             out = []
             for text in frame["text"]:
-                for kind, a, b in personal_spans(text):
-                    before, after = text[max(0, a - 100) : a], text[b : b + 100]
-                    near = TERM.findall(before.lower())[-CONTEXT_WORDS:] + TERM.findall(after.lower())[:CONTEXT_WORDS]
-                    entity = text[a:b].lower() if kind < 2 else "".join(DIGIT.findall(text[a:b]))
-                    keys = [xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (f"{kind}:{entity}", " ".join(near))]
-                    out += [(*keys, term) for term in set(near)]
+                for entity, (context, terms) in near_entities(text).items():
+                    keys = [xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (entity, context)]
+                    out += [(*keys, term) for term in (None, *terms)]
             yield pd.DataFrame(out, columns=["entity", "context", "term"])
 
     return texts.mapInPandas(rows, fields(entity="long", context="long", term="string"))
@@ -125,21 +143,23 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", threshold: float =
     """Terms (column ``term``, in lower case) that reveal some entity beyond the threshold.
 
     With N texts, an entity in e of them, a term in t and both near each other in b, the share is
-    log(N b / (e t)) / log(N / e). It is 1 if the term occurs with the entity only.
+    log(N b / (e t)) / log(N / e). It is 1 if the term occurs with the entity only. In c different
+    contexts, b counts for (c - 1) / c of its number: what the other contexts tell about each one.
     """
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
     near = store_rows(_contexts(texts), "entity-contexts")
-    once = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
+    once = near.where("term is not null").groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
     pairs = once.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("both"))
-    pairs = store_rows(pairs.where(F.col("contexts") >= LEAST_CONTEXTS), "entity-terms")
+    # A single context counts for nothing.
+    pairs = store_rows(pairs.where("contexts > 1"), "entity-terms")
     found = [_found_terms(texts, part) for part in _slices(pairs.select("term").distinct())]
     if not found:
         return pairs.select("term")
     counts = reduce(DataFrame.union, found).groupBy("term").agg(F.sum("texts").alias("texts"))
-    sizes = near.groupBy("entity", "context").agg(F.max("term").alias("_any"), F.count("*").alias("n"), F.count_distinct("term").alias("k"))
-    sizes = sizes.groupBy("entity").agg(F.sum(F.col("n") / F.col("k")).alias("entities"))
+    sizes = near.where("term is null").groupBy("entity").agg(F.count("*").alias("entities"))
     n = float(texts.count())
-    share = F.log(n * F.col("both") / (F.col("entities") * F.col("texts"))) / F.log(n / F.col("entities"))
+    both = F.col("both") * (F.col("contexts") - 1) / F.col("contexts")
+    share = F.log(n * both / (F.col("entities") * F.col("texts"))) / F.log(n / F.col("entities"))
     known = pairs.join(counts, "term").join(sizes, "entity").where(F.col("entities") < n)
     return known.where(share >= threshold).select("term").distinct()
 

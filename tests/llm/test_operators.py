@@ -179,6 +179,14 @@ def test_personal_data(docs, spark):
     assert clean[90] == "[NAME] was here" and clean[91] is None and clean[200] == prose(200, 20)
 
 
+def test_terms_with_thin_evidence(spark):
+    # Made-up personal data: a name in two texts, some words away from the same address, and a rare word in one.
+    near = [(k, f"{prose(k, 30)} Zaphod {prose(k + 20, 8)} z.b@example.org {prose(k + 40, 30)}") for k in range(2)]
+    rows = [*near, (2, f"{prose(60, 20)} Magrathea q@example.org {prose(61, 20)}"), *((100 + k, prose(100 + k, 40)) for k in range(200))]
+    clean = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean == {k: t.replace("Zaphod", "[NAME]").replace("z.b@example.org", "[EMAIL]").replace("q@example.org", "[EMAIL]") for k, t in rows}
+
+
 def test_quality_rules(docs, texts):
     rated = {r.doc_id: r for r in rate_documents(docs).collect()}
     assert len(rated) == len(texts)
