@@ -16,6 +16,7 @@ from lakerecon.llm.packing import pack_documents
 from lakerecon.llm.phrase_dedup import remove_repeated_phrases
 from lakerecon.llm.quality_rules import rate_documents
 from lakerecon.llm.resampling import resample
+from lakerecon.llm.sharding import read_shards, shard_of, write_shards
 from lakerecon.llm.simhash_dedup import simhash_components
 from lakerecon.llm.token_files import read_token_files, token_checksums, write_token_files
 from lakerecon.llm.tokens import tokenizer_file
@@ -92,3 +93,22 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document lie in passages that occurred before, and a digest of the others."""
     return remove_repeated_phrases(table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """Write all documents to shards of equal weight and read their places back.
+
+    ``grown_shard`` is where each document would be with one more shard.
+    """
+    docs, path = table(spark, root, "documents"), new_work_path(spark, "shards")
+    write_shards(docs, path, [1] * shards)
+    text = F.coalesce("record.text", F.lit(""))
+    return read_shards(spark, path, docs.schema).select(
+        "record.doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("record.doc_id", [1] * (shards + 1)).alias("grown_shard"),
+    )
