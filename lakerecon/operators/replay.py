@@ -3,47 +3,42 @@
 Per schema and non-NULL key the last change by (file_name, line_no) wins: I and U keep its
 image, D removes the key, and all full-load rows of a changed key are replaced. Keys
 without changes keep all their full-load rows. Full-load and insert rows with a NULL key
-pass through; NULL-key updates and deletes match nothing and are dropped.
+pass through, a re-delivered insert once; NULL-key updates and deletes match nothing and are dropped.
 
-The plan: one grouped ``max(struct(file_name, line_no, op, image))`` per key (map-side
-combined, so hot keys are cheap), then the keyed full-load rows are anti-joined with the
-changed keys on (schema_name, key). NULL-key rows never enter a shuffle on the key.
+The plan reads the full load and the log once each. The log is reduced to one image per key by a
+grouped ``max(struct(file_name, line_no, op, image))`` (map-side combined, so hot keys are
+cheap). These images then lie over the full-load rows, and the top layer of each key stays. Every
+NULL-key row is a group of its own, so such rows don't meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakerecon.functions.columns import change_file_name_at, change_file_time, is_flag, is_valid_flag
 
 
-def latest_images(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per schema and non-NULL key: the last usable change with its op and full image."""
-    payload = [c for c in columns if c != key]
-    rows = changes.where(is_valid_flag("op") & F.col(key).isNotNull())
-    g = rows.groupBy("schema_name", key).agg(F.max(F.struct("file_name", "line_no", "op", *payload)).alias("last"))
-    return g.select(
-        "schema_name",
-        key,
-        F.col("last.file_name").alias("file_name"),
-        F.col("last.line_no").alias("line_no"),
-        F.col("last.op").alias("op"),
-        *[F.col("last")[c].alias(c) for c in payload],
-    )
+def _own_group(key: str, *columns: str) -> Column:
+    """Tells NULL-key rows apart; NULL for all others."""
+    return F.when(F.col(key).isNull(), F.xxhash64(*columns))
 
 
 def replay_current_rows(snapshot: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Current rows per schema: schema_name and ``columns`` (the source columns in order)."""
-    out_cols = ["schema_name", *columns]
-    latest = latest_images(changes, key, columns)
-    changed = latest.select("schema_name", key)
-    keyed_snap = snapshot.where(F.col(key).isNotNull()).select(*out_cols)
-    kept = keyed_snap.join(changed, ["schema_name", key], "left_anti")
-    upserts = latest.where(F.col("op") != "D").select(*out_cols)
-    null_snap = snapshot.where(F.col(key).isNull()).select(*out_cols)
-    null_ins = changes.where(is_flag("op", "I") & F.col(key).isNull()).select(*out_cols)
-    return kept.unionByName(upserts).unionByName(null_snap).unionByName(null_ins)
+    payload = [c for c in columns if c != key]
+    usable = is_flag("op", "I") | (is_valid_flag("op") & F.col(key).isNotNull())
+    group = ["schema_name", F.col(key), _own_group(key, "file_name", "line_no").alias("_own")]
+    last = changes.where(usable).groupBy(*group).agg(F.max(F.struct("file_name", "line_no", "op", *payload)).alias("_last"))
+    image = [F.col("_last")[c].alias(c) for c in payload]
+    changed = last.select("schema_name", key, "_own", F.lit(1).alias("_layer"), F.col("_last.op").alias("_op"), *image)
+
+    position = ["line_no"] if "line_no" in snapshot.columns else []
+    own = _own_group(key, *position, *columns).alias("_own")
+    loaded = snapshot.select("schema_name", key, own, F.lit(0).alias("_layer"), F.lit("I").alias("_op"), *payload)
+    top = F.max("_layer").over(Window.partitionBy("schema_name", key, "_own"))
+    rows = loaded.unionByName(changed).withColumn("_top", top)
+    return rows.where((F.col("_layer") == F.col("_top")) & (F.col("_op") != "D")).select("schema_name", *columns)
 
 
 def changes_up_to(changes: DataFrame, as_of: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The change stream keeps, per schema and non-NULL key, the latest usable change by
 (file_name, line_no) as a streaming ``max`` aggregation, so a change that arrives after a
 newer one never overrides it. Each micro-batch logs the keys whose latest change moved;
-NULL-key inserts are appended by a second, stateless query. The current table is the
+NULL-key inserts are appended by a second query, which remembers their positions and takes each once. The current table is the
 static full load with every logged key replaced by its latest image (or removed by a D),
 plus the NULL-key rows, which after the last change file equals the batch replay.
 
@@ -35,7 +35,8 @@ def start_current_rows_stream(
 ) -> list[StreamingQuery]:
     """Start the latest-change stream and the NULL-key insert stream."""
     q1 = state_log.start(latest_changes(changes, key, columns), f"{path}/latest", f"{checkpoint}/latest", "update", available_now)
-    null_ins = changes.where(is_flag("op", "I") & F.col(key).isNull()).select("schema_name", *columns)
+    null_ins = changes.where(is_flag("op", "I") & F.col(key).isNull())
+    null_ins = null_ins.dropDuplicates(["schema_name", "file_name", "line_no"]).select("schema_name", *columns)
     q2 = state_log.start(null_ins, f"{path}/null_inserts", f"{checkpoint}/null_inserts", "append", available_now)
     return [q1, q2]
 

@@ -30,6 +30,12 @@ def test_replay_combines_on_map_side(spark, sf001):
     assert "SinglePartition" not in img_plan
 
 
+def test_replay_reads_each_table_once(spark, sf001):
+    for job in (replay.current_rows_as_of, replay.payload_mismatches, reconcile.replay_reconcile):
+        p = plan(job(spark, sf001))
+        assert p.count("account_changes.parquet") == p.count("account_snapshot.parquet") == 1, job.__name__
+
+
 def test_pushdown_reaches_scan(spark, sf001):
     p = plan(replay.current_rows_as_of(spark, sf001))
     assert "PushedFilters" in p and "LessThanOrEqual(file_name" in p
