@@ -17,4 +17,5 @@ SELECT schema_name, episode_account_id, episode_no, patient_id, debtor_type, acc
   admitted_at, last_modified, remarks FROM last WHERE op <> 'D'
 UNION ALL
 SELECT schema_name, episode_account_id, episode_no, patient_id, debtor_type, account_status, total_charges, balance,
-  admitted_at, last_modified, remarks FROM ch WHERE op = 'I' AND episode_account_id IS NULL
+  admitted_at, last_modified, remarks
+FROM (SELECT DISTINCT * FROM ch WHERE op = 'I' AND episode_account_id IS NULL)

@@ -22,16 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerecon.functions.columns import DEC, is_flag, is_valid_flag, zero_if_null
+from lakerecon.sources.images import BROKEN_KEY
 
-COUNTS = ("s", "b", "i", "u", "d")
+# Source, full-load, insert, update and delete rows, and rows of any of them whose key is no whole number.
+COUNTS = ("s", "b", "i", "u", "d", "broken")
 
 
-def _key(key: str | None) -> Column:
-    return F.col(key) if key else F.lit(None).cast("long")
-
-
-def _tagged(df: DataFrame, k: Column, s=0, b=0, i=0, u=0, d=0) -> DataFrame:
-    vals = dict(s=s, b=b, i=i, u=u, d=d)
+def _tagged(df: DataFrame, key: str | None, counted: Column | None = None, **vals: Column | int) -> DataFrame:
+    """Key and 0/1 flags of every row; rows that aren't ``counted`` and broken keys have no key."""
+    broken = F.col(BROKEN_KEY) if key and BROKEN_KEY in df.columns else F.lit(False)
+    counted = F.lit(True) if counted is None else counted
+    k = F.when(counted & ~broken, F.col(key)) if key else F.lit(None).cast("long")
+    vals = dict.fromkeys(COUNTS, 0) | vals | {"broken": counted & broken}
     cols = [F.col("schema_name"), k.alias("k")]
     for name in COUNTS:
         v = vals[name]
@@ -40,33 +42,21 @@ def _tagged(df: DataFrame, k: Column, s=0, b=0, i=0, u=0, d=0) -> DataFrame:
 
 
 def ledger_rows(snapshot: DataFrame, changes: DataFrame, key: str | None, source: DataFrame | None = None) -> DataFrame:
-    """One narrow row per input row: (schema_name, k, s, b, i, u, d) with 0/1 flags.
+    """One narrow row per input row: schema_name, k and a 0/1 flag for each of ``COUNTS``.
 
     Change rows with a flag other than exactly I, U or D keep only their schema (k NULL, all
     counts 0), so that the schema is still present but nothing is counted.
     """
-    k = _key(key)
-    parts = []
-    if source is not None:
-        parts.append(_tagged(source, k, s=1))
-    parts.append(_tagged(snapshot, k, b=1))
-    valid = is_valid_flag("op")
-    parts.append(
-        _tagged(
-            changes,
-            F.when(valid, k),
-            i=is_flag("op", "I"),
-            u=is_flag("op", "U"),
-            d=is_flag("op", "D"),
-        )
-    )
+    parts = [] if source is None else [_tagged(source, key, s=1)]
+    parts.append(_tagged(snapshot, key, b=1))
+    flags = {name.lower(): is_flag("op", name) for name in "IUD"}
+    parts.append(_tagged(changes, key, is_valid_flag("op"), **flags))
     return reduce(lambda a, c: a.unionByName(c), parts)
 
 
 def key_ledger(snapshot: DataFrame, changes: DataFrame, key: str | None, source: DataFrame | None = None) -> DataFrame:
     """Per schema and key: counts s (source rows), b, i, u, d. The NULL key is one group."""
-    rows = ledger_rows(snapshot, changes, key, source)
-    return rows.groupBy("schema_name", "k").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTS])
+    return key_counts(ledger_rows(snapshot, changes, key, source))
 
 
 def per_key_ledger(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -123,28 +113,30 @@ def lake_metrics(snapshot: DataFrame, changes: DataFrame, key: str | None, keyed
     Columns: schema_name, snapshot_rows, inserts, deletes, distinct_keys, key_sum, row_count.
     Unkeyed tables skip the per-key level: one aggregation per schema is enough.
     """
-    if keyed:
-        led = key_ledger(snapshot, changes, key)
-        out = led.groupBy("schema_name").agg(*_lake_aggs(True))
-    else:
-        rows = ledger_rows(snapshot, changes, None)
-        out = rows.groupBy("schema_name").agg(*_lake_aggs(False))
-    return _finish_lake(out)
+    return table_metrics(None, snapshot, changes, key, keyed).drop("broken_keys")
 
 
 def table_metrics(
     source: DataFrame | None, snapshot: DataFrame, changes: DataFrame, key: str | None, keyed: bool
 ) -> DataFrame:
     """Source and lake metrics per schema in one plan: one scan of each input, one shuffle
-    of partially aggregated per-key rows, then a tiny per-schema aggregation."""
-    aggs = _lake_aggs(keyed) + (_source_aggs(keyed) if source is not None else [])
-    if keyed:
-        led = key_ledger(snapshot, changes, key, source)
-        out = led.groupBy("schema_name").agg(*aggs)
-    else:
-        rows = ledger_rows(snapshot, changes, None, source)
-        out = rows.groupBy("schema_name").agg(*aggs)
-    return _finish_lake(out)
+    of partially aggregated per-key rows, then a tiny per-schema aggregation.
+
+    ``broken_keys`` counts the rows of all inputs whose key has a fractional part; the other key metrics
+    of such a schema mean nothing."""
+    rows = ledger_rows(snapshot, changes, key if keyed else None, source)
+    return metrics_of_counts(key_counts(rows) if keyed else rows, keyed, source is not None)
+
+
+def key_counts(rows: DataFrame) -> DataFrame:
+    """Sums of ledger rows, or of earlier such sums, per schema and key."""
+    return rows.groupBy("schema_name", "k").agg(*[F.sum(c).cast("long").alias(c) for c in rows.columns[2:]])
+
+
+def metrics_of_counts(counts: DataFrame, keyed: bool, with_source: bool) -> DataFrame:
+    """Metrics per schema from the counts of its keys (of its rows, for unkeyed tables)."""
+    aggs = _lake_aggs(keyed) + (_source_aggs(keyed) if with_source else []) + [F.sum("broken").cast("long").alias("broken_keys")]
+    return _finish_lake(counts.groupBy("schema_name").agg(*aggs))
 
 
 def snapshot_key_metrics(snapshot: DataFrame, key: str) -> DataFrame:

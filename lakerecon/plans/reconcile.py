@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakerecon.functions.columns import DEC, count_severity, sum_severity
-from lakerecon.operators.ledger import lake_metrics, table_metrics
+from lakerecon.operators.ledger import table_metrics
 from lakerecon.plans.work_list import parse_name_list
 from lakerecon.sources.images import ReplicaStore, TableImage
 
@@ -115,7 +115,7 @@ def image_pair_metrics(schemas: DataFrame, img: TableImage) -> DataFrame:
             _null(DEC).alias("source_key_sum"),
         )
     if img.source_metrics is not None:
-        lake = lake_metrics(img.snapshot, img.changes, img.key, img.keyed)
+        lake = table_metrics(None, img.snapshot, img.changes, img.key, img.keyed)
         m = lake.join(img.source_metrics, "schema_name", "full")
     else:
         m = table_metrics(img.source, img.snapshot, img.changes, img.key, img.keyed)
@@ -123,6 +123,8 @@ def image_pair_metrics(schemas: DataFrame, img: TableImage) -> DataFrame:
     z = F.lit(0).cast("long")
     zd = F.lit(0).cast(DEC)
     keyed = img.keyed
+    reason = F.concat(F.lit(f"key column {img.key} has a fractional part in "), F.col("broken_keys").cast("string"), F.lit(" rows"))
+    broken = F.when(F.col("broken_keys") > 0, reason)
 
     def lake(c, zero):
         return F.coalesce(F.col(c), zero)
@@ -138,7 +140,7 @@ def image_pair_metrics(schemas: DataFrame, img: TableImage) -> DataFrame:
         "key_column",
         "keyed",
         F.lit(not img.has_source).alias("source_missing"),
-        F.lit(img.error).cast("string").alias("error"),
+        F.coalesce(F.lit(img.error).cast("string"), broken).alias("error"),
         lake("snapshot_rows", z).alias("snapshot_rows"),
         lake("inserts", z).alias("inserts"),
         lake("deletes", z).alias("deletes"),

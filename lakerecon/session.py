@@ -85,9 +85,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_by_schema(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table partitioned by ``schema_name``, whose values stay text even if all are digits."""
-    found = spark.read.parquet(path).schema
+def read_by_schema(spark: SparkSession, path: str, columns: T.StructType | None = None) -> DataFrame:
+    """A Parquet table partitioned by ``schema_name``, whose values stay text even if all are digits.
+
+    A table that may have no rows, and so no files, needs its ``columns``.
+    """
+    found = columns or spark.read.parquet(path).schema
     found["schema_name"].dataType = T.StringType()
     return spark.read.schema(found).parquet(path)
 

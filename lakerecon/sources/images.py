@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tells rows whose key has a fractional part; only images with scaled keys have it.
+BROKEN_KEY = "_broken_key"
+
 # Columns a full-load or change image adds to the source columns.
 LAKE_COLUMNS = ("schema_name", "file_name", "line_no", "op")
 
@@ -25,15 +28,16 @@ WHOLE_NUMBER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.Deci
 def whole_keys(df: DataFrame | None, key: str) -> DataFrame | None:
     """The frame with a key of scaled decimals as whole numbers; other keys stay as they are.
 
-    Databases give ids such scales where the column has no stated precision. A key with a
-    fractional part fails the table when its rows are read.
+    Databases give ids such scales where the column has no stated precision. Keys are never rounded: the column
+    ``BROKEN_KEY`` tells rows whose key has a fractional part, and reading the key of such a row fails.
     """
     kind = None if df is None else df.schema[key].dataType
     if not isinstance(kind, T.DecimalType) or kind.scale == 0:
         return df
-    whole = F.col(key).cast("decimal(38,0)")
+    broken = F.coalesce(F.col(key) % 1 != 0, F.lit(False))
     message = F.concat(F.lit(f"key column {key} holds the fractional value "), F.col(key).cast("string"))
-    return df.withColumn(key, F.when(F.col(key) % 1 != 0, F.raise_error(message).cast("decimal(38,0)")).otherwise(whole))
+    whole = F.when(broken, F.raise_error(message).cast("decimal(38,0)")).otherwise(F.col(key).cast("decimal(38,0)"))
+    return df.withColumns({BROKEN_KEY: broken, key: whole})
 
 
 def key_is_checkable(key_column: str | None, keyed: bool | None, table_name: str, excluded=()) -> bool:
