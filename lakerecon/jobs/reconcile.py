@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakerecon.functions.columns import count_severity, sum_severity
 from lakerecon.functions.report_text import report_lines
-from lakerecon.jobs.common import ACCOUNT_TABLE, per_table, store
-from lakerecon.operators import ledger
+from lakerecon.jobs.common import ACCOUNT_TABLE, MODIFIED_COLUMN, per_table, store
+from lakerecon.operators import compare, ledger
 from lakerecon.operators.replay import replay_current_rows
 from lakerecon.plans import reconcile as rc
 from lakerecon.plans.runs import run_reconcile
@@ -207,24 +207,23 @@ def replay_reconcile(spark: SparkSession, root: str, table: str = ACCOUNT_TABLE)
     st = store(spark, root)
     img = st.image(table)
     cur = replay_current_rows(img.snapshot, img.changes, img.key, [img.key])
-    lake = _side_metrics(cur, img.key, "lake")
-    src = _side_metrics(img.source, img.key, "source")
-    z, zd = F.lit(0).cast("long"), F.lit(0).cast("decimal(38,0)")
-    m = st.schemas().select("schema_name").join(lake, "schema_name", "left").join(src, "schema_name", "left")
-
-    def pair(name, lake_c, src_c, zero):
-        lv = F.coalesce(F.col(lake_c), zero).cast("decimal(38,0)")
-        sv = F.coalesce(F.col(src_c), zero).cast("decimal(38,0)")
-        d = (lv - sv).cast("decimal(38,0)")
-        sev = sum_severity(d) if name == "key_sum" else count_severity(d)
-        return F.struct(F.lit(name).alias("check_name"), lv.alias("lake_value"), sv.alias("source_value"), d.alias("diff"), sev.alias("severity"))
-
-    checks = F.array(
-        pair("row_count", "lake_rows", "source_rows", z),
-        pair("distinct_keys", "lake_distinct", "source_distinct", z),
-        pair("key_sum", "lake_key_sum", "source_key_sum", zd),
-    )
-    return m.select("schema_name", F.lit(table).alias("table_name"), F.inline(checks))
+    both = _side_metrics(cur, img.key, "lake").join(_side_metrics(img.source, img.key, "source"), "schema_name", "full")
+    m = st.schemas().select("schema_name").join(both, "schema_name", "left")
+    return m.select("schema_name", F.lit(table).alias("table_name"), F.inline(rc.side_checks()))
+
+
+def reconcile_settled_keys(
+    spark: SparkSession, root: str, cutoff: str = "2020-06-01 00:00:00", table: str = ACCOUNT_TABLE
+) -> DataFrame:
+    """Compare source and replayed rows of the keys that nothing has changed since ``cutoff``.
+
+    Changes still on their way to the lake then don't count as drift.
+    """
+    st = store(spark, root)
+    img = st.image(table)
+    settled = compare.settled_metrics(img.source, img.snapshot, img.changes, img.key, MODIFIED_COLUMN[table], cutoff)
+    m = st.schemas().select("schema_name").join(settled, "schema_name", "left")
+    return m.select("schema_name", F.inline(rc.side_checks()), F.coalesce("unsettled_keys", F.lit(0).cast("long")).alias("unsettled_keys"))
 
 
 def ledger_vs_replay_gap(spark: SparkSession, root: str, table: str = ACCOUNT_TABLE) -> DataFrame:

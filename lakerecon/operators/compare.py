@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakerecon.functions.columns import DEC, is_flag, whole_quotient, zero_if_null
+from lakerecon.functions.columns import DEC, is_flag, is_valid_flag, whole_quotient, zero_if_null
+from lakerecon.operators.replay import replay_current_rows
 
 
 def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -202,3 +203,34 @@ def amount_totals_by(
             F.coalesce(F.sum(F.when(F.col("is_src") == 0, v * F.col("sign"))), F.lit(0)).cast("decimal(38,2)").alias(f"lake_{a}")
         )
     return both.groupBy("schema_name", *group).agg(*aggs)
+
+
+def settled_metrics(
+    source: DataFrame, snapshot: DataFrame, changes: DataFrame, key: str, modified: str, cutoff: str
+) -> DataFrame:
+    """Rows, distinct keys and key sum of source and replayed lake rows, over settled keys only.
+
+    A non-NULL key is unsettled if any of its source, full-load or usable change rows was modified after
+    ``cutoff``; ``unsettled_keys`` counts those. All inputs and the replayed keys are added up per key in one
+    grouping, so a changed key is found without joins.
+    """
+    late = F.col(modified) > F.lit(cutoff).cast("timestamp_ntz")
+    zero = F.lit(0).cast("long")
+
+    def tagged(df: DataFrame, side: str | None, late: Column = F.lit(False)) -> DataFrame:
+        flags = [F.lit(int(side == s)).cast("long").alias(s) for s in ("source", "lake")]
+        return df.where(F.col(key).isNotNull()).select("schema_name", F.col(key).alias("k"), *flags, F.coalesce(late, F.lit(False)).alias("late"))
+
+    current = replay_current_rows(snapshot, changes, key, [key])
+    parts = [tagged(source, "source", late), tagged(snapshot, None, late), tagged(changes.where(is_valid_flag("op")), None, late), tagged(current, "lake")]
+    per_key = reduce(DataFrame.unionByName, parts).groupBy("schema_name", "k").agg(F.sum("source").alias("source"), F.sum("lake").alias("lake"), F.max("late").alias("late"))
+    settled = ~F.col("late")
+    aggs = [F.count_if("late").alias("unsettled_keys")]
+    for side in ("source", "lake"):
+        rows = F.when(settled, F.col(side)).otherwise(zero)
+        aggs += [
+            F.sum(rows).alias(f"{side}_rows"),
+            F.count_if(rows > 0).alias(f"{side}_distinct"),
+            F.sum(F.col("k").cast(DEC) * rows).cast(DEC).alias(f"{side}_key_sum"),
+        ]
+    return per_key.groupBy("schema_name").agg(*aggs)

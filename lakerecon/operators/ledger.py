@@ -41,16 +41,18 @@ def _tagged(df: DataFrame, key: str | None, counted: Column | None = None, **val
     return df.select(*cols)
 
 
-def ledger_rows(snapshot: DataFrame, changes: DataFrame, key: str | None, source: DataFrame | None = None) -> DataFrame:
-    """One narrow row per input row: schema_name, k and a 0/1 flag for each of ``COUNTS``.
+def ledger_rows(
+    snapshot: DataFrame | None, changes: DataFrame | None, key: str | None, source: DataFrame | None = None
+) -> DataFrame:
+    """One narrow row per row of the inputs given: schema_name, k and a 0/1 flag for each of ``COUNTS``.
 
     Change rows with a flag other than exactly I, U or D keep only their schema (k NULL, all
     counts 0), so that the schema is still present but nothing is counted.
     """
-    parts = [] if source is None else [_tagged(source, key, s=1)]
-    parts.append(_tagged(snapshot, key, b=1))
-    flags = {name.lower(): is_flag("op", name) for name in "IUD"}
-    parts.append(_tagged(changes, key, is_valid_flag("op"), **flags))
+    parts = [_tagged(df, key, **{flag: 1}) for df, flag in ((source, "s"), (snapshot, "b")) if df is not None]
+    if changes is not None:
+        flags = {name.lower(): is_flag("op", name) for name in "IUD"}
+        parts.append(_tagged(changes, key, is_valid_flag("op"), **flags))
     return reduce(lambda a, c: a.unionByName(c), parts)
 
 

@@ -90,8 +90,11 @@ def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
-def image_pair_metrics(schemas: DataFrame, img: TableImage) -> DataFrame:
-    """Metrics of one table for every schema of ``schemas`` (a one-column frame)."""
+def image_pair_metrics(schemas: DataFrame, img: TableImage, metrics: DataFrame | None = None) -> DataFrame:
+    """Metrics of one table for every schema of ``schemas`` (a one-column frame).
+
+    ``metrics`` replaces reading the table, if they are known already (see ``operators.ledger.table_metrics``).
+    """
     pairs = _pairs_for(schemas, img)
     lake_ok = img.error in (None, "no source data") and img.snapshot is not None
     if not lake_ok:
@@ -114,7 +117,9 @@ def image_pair_metrics(schemas: DataFrame, img: TableImage) -> DataFrame:
             _null("long").alias("source_distinct"),
             _null(DEC).alias("source_key_sum"),
         )
-    if img.source_metrics is not None:
+    if metrics is not None:
+        m = metrics
+    elif img.source_metrics is not None:
         lake = table_metrics(None, img.snapshot, img.changes, img.key, img.keyed)
         m = lake.join(img.source_metrics, "schema_name", "full")
     else:
@@ -244,6 +249,24 @@ def report_from_metrics(pairs: DataFrame, graded: bool = False) -> DataFrame:
     return pairs.select("schema_name", "table_name", "key_column", F.inline(checks)).select(*REPORT_COLUMNS)
 
 
+def side_checks() -> Column:
+    """The three graded checks of a row that holds ``lake_`` and ``source_`` rows, distinct and key_sum; NULL counts as 0."""
+
+    def pair(name: str, column: str) -> Column:
+        lake, source = (F.coalesce(F.col(f"{side}_{column}").cast(DEC), F.lit(0).cast(DEC)) for side in ("lake", "source"))
+        diff = (lake - source).cast(DEC)
+        severity = sum_severity(diff) if name == "key_sum" else count_severity(diff)
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            lake.alias("lake_value"),
+            source.alias("source_value"),
+            diff.alias("diff"),
+            severity.alias("severity"),
+        )
+
+    return F.array(*[pair(name, column) for name, column in zip(CHECKS, ("rows", "distinct", "key_sum"))])
+
+
 def reconcile_pairs(
     spark: SparkSession, schemas: DataFrame, images: list[TableImage], graded: bool = False
 ) -> DataFrame:

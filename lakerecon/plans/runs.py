@@ -21,7 +21,7 @@ from lakerecon.plans.reconcile import reconcile_pairs, restrict_schemas, schema_
 from lakerecon.plans.work_list import parse_name_list
 from lakerecon.session import path_exists
 from lakerecon.sources.images import ReplicaStore, TableImage, with_source_metrics
-from lakerecon.sources.report_store import new_run_id, reported_pairs, run_started_at, write_report
+from lakerecon.sources.report_store import new_run_id, reported_pairs, run_started_at, write_report, write_text_report
 
 # Schemas in one plan; their names become a filter on the scans.
 SCHEMAS_AT_ONCE = 1000
@@ -40,13 +40,15 @@ def run_reconcile(
     graded: bool = False,
     batch_size: int = 16,
     source_metrics=None,
+    text_reports: str | None = None,
 ) -> str:
     """Reconcile schemas x tables into ``report_store`` under ``run_id``; returns the run id.
 
     ``schemas`` and ``tables`` default to the site schema list and the whole catalog; they
     may be lists or comma-separated text. ``source_metrics``, a function of (table image,
     schema names) returning per-schema source metrics (see
-    ``sources.database.jdbc_source_metrics``), replaces reading source rows.
+    ``sources.database.jdbc_source_metrics``), replaces reading source rows. ``text_reports`` names a
+    folder that gets the finished run's report as text lines, too.
     """
     spark = store.spark
     run_id = run_id or new_run_id()
@@ -68,6 +70,8 @@ def run_reconcile(
                     work.append((_with_metrics(store.image(t), todo, source_metrics), todo))
             if work:
                 _run_batch(store, report_store, run_id, started, work, graded)
+    if text_reports:
+        write_text_report(spark, report_store, run_id, text_reports)
     return run_id
 
 

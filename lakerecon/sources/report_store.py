@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakerecon.functions.columns import DEC
+from lakerecon.functions.report_text import report_lines
 from lakerecon.plans.reconcile import CHECKS, REPORT_COLUMNS, REPORT_SCHEMA
+from lakerecon.session import path_exists
 
 RUN_COLUMNS = ["run_id", "run_started_at"]
 PAIR = ["schema_name", "table_name"]
@@ -79,9 +82,47 @@ def reported_pairs(spark: SparkSession, store: str, run_id: str) -> DataFrame:
 
 
 def run_started_at(spark: SparkSession, store: str, run_id: str):
-    """Start time recorded for a run, or None when the run has no rows yet."""
-    try:
-        r = _stored(spark, store, run_id).agg(F.min("run_started_at")).first()
-    except Exception:
-        return None
-    return r[0] if r else None
+    """Start time recorded for a run of an existing store, or None when the run has no rows yet."""
+    return _stored(spark, store, run_id).agg(F.min("run_started_at")).first()[0]
+
+
+def last_runs(spark: SparkSession, store: str, count: int = 2) -> list[str]:
+    """Ids of the latest runs by start time, the oldest of them first."""
+    started = _stored(spark, store, None).groupBy("run_id").agg(F.min("run_started_at").alias("started"))
+    return [r.run_id for r in started.orderBy(F.desc("started"), F.desc("run_id")).limit(count).collect()][::-1]
+
+
+def report_run_changes(spark: SparkSession, store: str, earlier: str | None = None, later: str | None = None) -> DataFrame:
+    """Checks whose severity or difference changed between two runs, or that only one of them holds.
+
+    Without ids, the last two runs by start time are compared. ``growth`` is how much the absolute difference grew.
+    """
+    if earlier is None or later is None:
+        runs = last_runs(spark, store)
+        if len(runs) < 2:
+            raise ValueError(f"fewer than two runs in {store}")
+        earlier, later = earlier or runs[0], later or runs[1]
+    check = [*PAIR, "check_name"]
+
+    def side(run_id: str, name: str) -> DataFrame:
+        columns = [F.col(c).alias(f"{name}_{c}") for c in ("severity", "diff")]
+        return read_report(spark, store, run_id).select(*check, *columns, F.lit(True).alias(f"in_{name}"))
+
+    both = side(earlier, "earlier").join(side(later, "later"), check, "full")
+    same = [F.col(f"earlier_{c}").eqNullSafe(F.col(f"later_{c}")) for c in ("severity", "diff")]
+    changed = F.col("in_earlier").isNull() | F.col("in_later").isNull() | ~(same[0] & same[1])
+    growth = (F.abs("later_diff") - F.abs("earlier_diff")).cast(DEC).alias("growth")
+    return both.where(changed).select(*check, "earlier_severity", "later_severity", "earlier_diff", "later_diff", growth)
+
+
+def write_text_report(spark: SparkSession, store: str, run_id: str, folder: str) -> str:
+    """Append a run's report as text lines to ``folder``, in a folder named by the run's start time; returns its path.
+
+    A run that was appended before, as by a restart after its end, is left as it is.
+    """
+    started = run_started_at(spark, store, run_id)
+    path = f"{folder}/{started:%Y%m%dT%H%M%S}-{run_id}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        lines = report_lines(read_report(spark, store, run_id)).orderBy("schema_name", "table_name", "check_name")
+        lines.select("line").write.mode("overwrite").text(path)
+    return path
