@@ -5,10 +5,10 @@ late AS (
   UNION SELECT schema_name, episode_account_id FROM account_snapshot WHERE last_modified > TIMESTAMP '2020-06-01'
   UNION SELECT schema_name, episode_account_id FROM account_changes
         WHERE last_modified > TIMESTAMP '2020-06-01' AND op IN ('I', 'U', 'D')),
-s AS (SELECT schema_name, episode_account_id AS k FROM account_source WHERE episode_account_id IS NOT NULL
-        AND (schema_name, episode_account_id) NOT IN (SELECT (schema_name, k) FROM late WHERE k IS NOT NULL)),
-l AS (SELECT schema_name, episode_account_id AS k FROM cur WHERE episode_account_id IS NOT NULL
-        AND (schema_name, episode_account_id) NOT IN (SELECT (schema_name, k) FROM late WHERE k IS NOT NULL)),
+s AS (SELECT t.schema_name, episode_account_id AS k FROM account_source t ANTI JOIN late ON t.schema_name = late.schema_name AND episode_account_id = k
+      WHERE episode_account_id IS NOT NULL),
+l AS (SELECT t.schema_name, episode_account_id AS k FROM cur t ANTI JOIN late ON t.schema_name = late.schema_name AND episode_account_id = k
+      WHERE episode_account_id IS NOT NULL),
 m AS (
   SELECT schema_name, 'row_count' AS check_name,
     (SELECT count(*) FROM l WHERE l.schema_name = t.schema_name)::DECIMAL(38,0) AS lake_value,
