@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakerecon.llm.arrays import fields, map_batches
@@ -76,18 +76,19 @@ def write_archives(
     pages = pages.withColumns({"digest": payload_digest(F.col("block")), "bytes": F.octet_length("block").cast("long")})
     heads = store_rows(pages.drop("block"), "archive-headers")
     first = heads.where(F.col("bytes") >= revisit_bytes).groupBy("digest", "bytes").agg(F.min("id").alias("first"))
-    revisits = heads.join(first, ["digest", "bytes"]).where("id > first")
-    named = revisits.select(F.col("id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    responses = pages.join(named, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left_anti")
-    refers = F.concat(F.lit(f"WARC-Refers-To: <{RECORD_URN}"), F.col("first").cast("string"), F.lit(">"))
-    records = responses.select("id", _record("response", date).alias("value")).unionByName(
-        revisits.withColumn("block", F.lit("")).select(
-            "id", _record("revisit", date, F.lit(f"WARC-Profile: {PROFILE}"), refers).alias("value")
-        )
-    )
+    marks = heads.join(first, ["digest", "bytes"]).where("id > first").select("id", "digest", "first").distinct()
     total = heads.agg(F.sum(F.col("bytes") + 500)).first()[0] or 0
+    # Pages and the marks of revisits meet where the archives are written, so payloads are shuffled once.
+    together = pages.withColumn("page", F.lit(True)).unionByName(marks.withColumn("page", F.lit(False)), allowMissingColumns=True)
+    together = together.repartition(total // ARCHIVE_BYTES + 1, "id", "digest")
+    refers_to = F.max("first").over(Window.partitionBy("id", "digest"))
+    rows = together.withColumn("first", refers_to).where("page")
+    rows = rows.withColumn("block", F.when(F.col("first").isNull(), F.col("block")))
+    refers = F.concat(F.lit(f"WARC-Refers-To: <{RECORD_URN}"), F.col("first").cast("string"), F.lit(">"))
+    revisit = _record("revisit", date, F.lit(f"WARC-Profile: {PROFILE}"), refers)
+    value = F.when(F.col("first").isNull(), _record("response", date)).otherwise(revisit).alias("value")
     # The text writer ends each row with the line ends that close a record.
-    records.repartition(total // ARCHIVE_BYTES + 1, "id").select("value").write.text(path, compression="gzip", lineSep=END)
+    rows.select(value).write.text(path, compression="gzip", lineSep=END)
 
 
 def records_of(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
