@@ -53,8 +53,20 @@ def fields(**types: str | T.DataType) -> T.StructType:
     return out
 
 
-class WordHashes(dict):
-    """Memo of each word's 64-bit hash, the same in every process."""
+class Memo(dict):
+    """What a Python worker has learned about words. Workers outlive their tasks, so only the memo used last is kept."""
+
+    in_use: Memo | None = None
+
+    def take_up(self) -> None:
+        if Memo.in_use is not self:
+            if Memo.in_use is not None:
+                Memo.in_use.clear()
+            Memo.in_use = self
+
+
+class WordHashes(Memo):
+    """Each word's 64-bit hash, the same in every process."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MEMO_WORDS:
@@ -63,11 +75,11 @@ class WordHashes(dict):
         return h
 
 
-
 _MEMO = WordHashes()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
+    _MEMO.take_up()
     return np.fromiter(map(_MEMO.__getitem__, words), np.uint64, len(words))
 
 

@@ -8,6 +8,8 @@ from itertools import chain
 
 import numpy as np
 
+from lakerecon.llm.arrays import Memo
+
 # Words that a process has learned before it starts afresh.
 LEARNED_WORDS = 1_000_000
 
@@ -17,12 +19,20 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCodes(dict):
-    """Numbers words as they are first looked up; ``new`` lists those not encoded yet."""
+class WordCodes(Memo):
+    """Numbers words as they are first looked up; ``new`` lists those not encoded yet.
+
+    ``ids`` holds the token ids of all words in that order, ``ends`` where each word's end there.
+    """
 
     def __init__(self) -> None:
         super().__init__()
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
         self.new: list[bytes] = []
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def __missing__(self, word: bytes) -> int:
         self.new.append(word)
@@ -45,11 +55,7 @@ class WordTokenizer:
         form = self.tokenizer.normalizer
         self.caseless = form is not None and form.normalize_str("A") == "a"
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._clear()
-
-    def _clear(self) -> None:
         self.codes = WordCodes()
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _words(self, text: bytes) -> list[bytes]:
         if self.caseless:
@@ -63,24 +69,26 @@ class WordTokenizer:
             [w.decode("utf-8", "replace") for w in words], is_pretokenized=True, add_special_tokens=False
         )
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        self.ids = np.concatenate((self.ids, np.array(found.ids, np.uint32)))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
+        known = self.codes
+        known.ids = np.concatenate((known.ids, np.array(found.ids, np.uint32)))
+        known.ends = np.concatenate((known.ends, known.ends[-1] + np.cumsum(counts)))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text."""
+        self.codes.take_up()
         if len(self.codes) > LEARNED_WORDS:
-            self._clear()
+            self.codes.clear()
         split = [self._words(t) for t in texts]
         codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(split)), np.int64)
         if self.codes.new:
             self._learn(self.codes.new)
             self.codes.new = []
-        sizes = self.ends[codes + 1] - self.ends[codes]
+        sizes = self.codes.ends[codes + 1] - self.codes.ends[codes]
         ends = np.cumsum(sizes)
-        place = np.repeat(self.ends[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+        place = np.repeat(self.codes.ends[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
         word_ends = np.cumsum([len(w) for w in split], dtype=np.int64)
         text_ends = np.concatenate(([0], ends))[word_ends]
-        return self.ids[place], np.diff(text_ends, prepend=0)
+        return self.codes.ids[place], np.diff(text_ends, prepend=0)
 
 
 @lru_cache(maxsize=2)
