@@ -97,18 +97,19 @@ def _scan(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _window_rows(suspects: DataFrame, window: int) -> DataFrame:
-    """Two hashes of each window whose anchor recurs, once per text."""
+    """Two hashes of each window whose anchor recurs, once per text: of its words in order, and of their sum."""
     def rows(batch: pa.RecordBatch) -> Iterator[dict]:
         ids, texts, anchors = batch
         for k, text in enumerate(texts.to_pylist()):
             hashes = word_hashes(text.split())
             at = np.isin(window_anchors(hashes, window), anchors[k].values.to_numpy().view(np.uint64))
             a, first = np.unique(window_hashes(hashes, window)[at], return_index=True)
-            b = window_hashes(hashes, window, seed=3)[at][first]
-            yield {"id": pa.repeat(ids[k], len(a)), "a": a.view(np.int64), "b": b.view(np.int64)}
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
+            b = ((sums[window:] - sums[:-window]) >> np.uint64(32)).astype(np.uint32)[at][first]
+            yield {"id": pa.repeat(ids[k], len(a)), "a": a.view(np.int64), "b": b.view(np.int32)}
 
     narrow = suspects.select("id", "text", "anchors")
-    return map_batches(narrow, rows, fields(id=suspects.schema["id"].dataType, a="long", b="long"))
+    return map_batches(narrow, rows, fields(id=suspects.schema["id"].dataType, a="long", b="integer"))
 
 
 def _phrases(sources: DataFrame, window: int) -> DataFrame:
@@ -183,11 +184,11 @@ class PhraseAutomaton:
 
 
 def _locate(suspects: DataFrame, window: int) -> DataFrame:
-    """The full result of each text that was given phrases of earlier documents."""
-    def shards(batch: pa.RecordBatch) -> Iterator[tuple[list[tuple[object, list[bytes]]], set[tuple[object, bytes]]]]:
+    """The full result of each text that was given phrases of earlier documents; ``repeats`` tells if it repeats itself, too."""
+    def shards(batch: pa.RecordBatch) -> Iterator[tuple[list[tuple[object, list[bytes], bool]], set[tuple[object, bytes]]]]:
         part, phrases, size = [], set(), 0
-        for own_id, text, own in zip(batch[0].to_pylist(), batch[2].to_pylist(), batch[3]):
-            part.append((own_id, text.split()))
+        for own_id, text, own, repeats in zip(batch[0].to_pylist(), batch[2].to_pylist(), batch[3], batch[4].to_pylist()):
+            part.append((own_id, text.split(), repeats))
             new = set(zip(own.values.field(0).to_pylist(), own.values.field(1).to_pylist())) - phrases
             phrases |= new
             size += sum(p.count(b" ") + 1 for _, p in new)
@@ -201,13 +202,15 @@ def _locate(suspects: DataFrame, window: int) -> DataFrame:
         found = []
         for part, phrases in shards(batch):
             automaton = PhraseAutomaton(phrases, window)
-            for own_id, words in part:
-                again = automaton.starts(words, own_id) | repeated_windows(word_hashes(words), window)
+            for own_id, words, repeats in part:
+                again = automaton.starts(words, own_id)
+                if repeats:
+                    again |= repeated_windows(word_hashes(words), window)
                 found.append(removal(words, again, window))
         yield {"id": batch[0], "text_key": batch[1], "removed": [n for n, _ in found], "kept": [k for _, k in found]}
 
     schema = fields(id=suspects.schema["id"].dataType, text_key="long", removed="long", kept="string")
-    return map_batches(suspects.select("id", "text_key", "text", "phrases"), rows, schema)
+    return map_batches(suspects.select("id", "text_key", "text", "phrases", "repeats"), rows, schema)
 
 
 def remove_repeated_phrases(
@@ -226,10 +229,11 @@ def remove_repeated_phrases(
     text = text_bytes(text_col)
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     alone = store_rows(_scan(docs, window), "phrase-scan")
-    anchors = alone.where("id is not null").select("id", "text_key", F.explode("anchors").alias("anchor"))
+    repeats = (F.col("n_removed") > 0).alias("repeats")
+    anchors = alone.where("id is not null").select("id", "text_key", repeats, F.explode("anchors").alias("anchor"))
     common = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     keys = ["id", "text_key"]
-    with_common = anchors.join(common, "anchor").groupBy(*keys).agg(F.collect_set("anchor").alias("anchors"))
+    with_common = anchors.join(common, "anchor").groupBy(*keys).agg(F.collect_set("anchor").alias("anchors"), F.max("repeats").alias("repeats"))
     suspects = store_rows(docs.join(with_common, keys), "phrase-texts")
 
     windows = store_rows(_window_rows(suspects, window), "phrase-windows")
@@ -241,7 +245,7 @@ def remove_repeated_phrases(
     routes = windows.join(places, "a").where("source < id").select("id", "source", "start").distinct()
     given = routes.join(phrases.select("source", "start", "phrase"), ["source", "start"])
     given = given.groupBy("id").agg(F.collect_set(F.struct("source", "phrase")).alias("phrases"))
-    located = _locate(suspects.select(*keys, "text").join(given, "id"), window)
+    located = _locate(suspects.select(*keys, "text", "repeats").join(given, "id"), window)
     return alone.join(located.dropDuplicates(keys), keys, "left").select(
         F.col("id").alias(id_col),
         "n_words",
