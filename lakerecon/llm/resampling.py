@@ -1,9 +1,10 @@
 """Selection of documents by importance resampling with hashed n-gram models.
 
 Two generative models of words and word pairs, hashed into buckets, are counted in one pass: one of
-the whole corpus, one of a sample of documents known to be good. A document's weight compares both
-at its least likely passage, so that a long document can't hide a bad one. Gumbel noise on the log
-weights and a top-k selection then draw documents without replacement.
+the whole corpus, one of a sample of documents known to be good. A document's weight is the ratio of its
+likelihoods under both, over its whole text and brought to one length, as the ratio of a long text
+would otherwise outweigh all others. Gumbel noise on the log weights and a top-k selection then draw
+documents without replacement.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from lakerecon.session import store_rows
 BUCKETS = 1 << 17
 # Most good documents that the target model is fitted on; the corpus model counts every document.
 TARGET_SAMPLE = 20_000
-PASSAGE_WORDS = 16
+# Number of n-grams that the ratio of every text is brought to.
+TEXT_NGRAMS = 30
 # Counts that a bucket's ratio is drawn towards one with.
-SMOOTHING = 5.0
-TEMPERATURE = 0.1
+SMOOTHING = 0.05
 # The selection narrows down the k-th largest key by this many of its bits at a time.
 DIGIT_BITS = 16
 
@@ -62,24 +63,21 @@ def count_arrays(counts: pd.DataFrame) -> np.ndarray:
     return out
 
 
-def passage_weight(text: bytes, good: bool, counts: np.ndarray, part: float) -> float:
-    """Smallest sum of log ratios over a passage's words and pairs; the whole text if it is shorter.
+def text_weight(text: bytes, good: bool, counts: np.ndarray, part: float) -> float:
+    """Log ratio of a text's likelihoods as a good document and as any, for ``TEXT_NGRAMS`` n-grams like its own.
 
     The document's own n-grams are taken out of both models first. Otherwise those of the good
     documents that the target model was fitted on would outweigh others by their rare words.
     ``part`` is the good documents' share of all n-grams.
     """
     found = ngram_buckets(text).astype(np.int64)
-    n = (len(found) + 1) // 2
-    if not n or not part:
+    if not len(found) or not part:
         return 0.0
-    buckets, place, own = np.unique(found, return_inverse=True, return_counts=True)
+    buckets, own = np.unique(found, return_counts=True)
     target = counts[1, buckets] - (own if good else 0)
     expected = (counts[0, buckets] - own) * part
-    ratios = np.log((target + SMOOTHING) / (expected + SMOOTHING))[place]
-    each = ratios[:n] + np.append(ratios[n:], 0.0)
-    sums = np.concatenate(([0.0], np.cumsum(each)))
-    return float((sums[PASSAGE_WORDS:] - sums[:-PASSAGE_WORDS]).min() if n > PASSAGE_WORDS else sums[-1])
+    ratios = np.log((target + SMOOTHING) / (expected + SMOOTHING))
+    return float(ratios @ own) * TEXT_NGRAMS / len(found)
 
 
 def kth_largest(keys: DataFrame, k: int) -> int:
@@ -129,12 +127,12 @@ def resample(
 
     @F.pandas_udf("double")
     def weight(text: pd.Series, good: pd.Series) -> pd.Series:
-        return pd.Series([passage_weight(t, g, model.value, part) for t, g in zip(text, good)], dtype="float64")
+        return pd.Series([text_weight(t, g, model.value, part) for t, g in zip(text, good)], dtype="float64")
 
     # An even number in (0, 1) that depends on the id alone.
     even = (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = texts.select("id", weight("text", "good").alias("log_weight"), (-F.log(-F.log(even))).alias("gumbel"))
-    scored = scored.withColumn("sample_key", F.col("log_weight") + TEMPERATURE * F.col("gumbel"))
+    scored = scored.withColumn("sample_key", F.col("log_weight") + F.col("gumbel"))
     scored = store_rows(scored.withColumn("key", F.floor(F.col("sample_key") * (1 << 30)).cast("long")), "sample-keys")
     k = round(scored.count() * share)
     least = kth_largest(scored, k) if k else (1 << 63) - 1

@@ -231,7 +231,7 @@ def test_resampling_leaves_out_junk(held_out):
     assert held_out[held_out.quality == 0].kept.mean() < 0.2
 
 
-@pytest.mark.xfail(reason="with some 150 good documents to learn from, 82 % of clean held-out documents are kept")
+@pytest.mark.xfail(reason="with some 150 good documents to learn from, 84 % of clean held-out documents are kept")
 def test_resampling_keeps_clean_text(held_out):
     assert held_out[(held_out.quality == 1) & (held_out.toxic == 0)].kept.mean() > 0.85
 
