@@ -204,6 +204,19 @@ def test_few_words_late_in_a_text(spark):
     assert kept == {k: k < 100 for k in kept}
 
 
+def test_votes_are_weighed(spark):
+    # Made-up texts: long words alone, and a word that is no insult here, are outvoted; two rules that agree are not.
+    long_words = " ".join(w * 2 + w[::-1] for w in prose(70, 300).split())
+    animals = prose(71, 400) + " rat " + prose(72, 200) + " pig " + prose(73, 900)
+    shouted = " ".join(w.upper() for w in prose(74, 300).replace("0", "").split())
+    rows = [(k, prose(k, 300)) for k in range(60)] + [(100, long_words), (101, animals), (102, shouted)]
+    frame = spark.createDataFrame(rows, "doc_id long, `the.text` string")
+    rated = rate_documents(frame, "`the.text`")
+    assert rated.columns == ["doc_id", "the.text", "quality"]
+    assert {r.doc_id for r in rated.collect() if not r.quality.kept} == {102}
+    assert rate_documents(frame.limit(0), "`the.text`").count() == 0
+
+
 def test_quality_rules_on_labels(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rated = rate_documents(spark.read.parquet(f"{root}/documents.parquet"))
