@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakerecon.llm import components
 from lakerecon.llm.decontamination import drop_leaks, find_leaks
 from lakerecon.llm.disclosure import KINDS, mark_personal_data, personal_spans, sanitise
-from lakerecon.llm.html_text import extract_text, main_text
+from lakerecon.llm.html_text import MARKED_LEAST, extract_text, main_text
 from lakerecon.llm.packing import best_fit, pack_documents
 from lakerecon.llm.phrase_dedup import remove_repeated_phrases
 from lakerecon.llm.quality_rules import rate_documents, text_counts
@@ -261,3 +261,38 @@ def test_page_text_beside_the_longest_part():
     menu = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
     page = f"<body><h1>Title</h1>{menu}<div><h2>Part</h2><p>Lead</p><div>{long}</div><div><p>Short section</div></div>"
     assert main_text(page).split("\n") == ["Title", "Part", "Lead", *(prose(k, 40) for k in range(20)), "Short section"]
+
+
+LONG = [prose(k, 40) for k in range(200, 212)]
+PARAGRAPHS = "".join(f"<p>{p}</p>" for p in LONG)
+
+
+@pytest.mark.parametrize(
+    "page, first",
+    [
+        (f"<body><div class='no-sidebar'><h1>Title</h1>{PARAGRAPHS}</div>", ["Title"]),
+        (f"<div class='content has-sidebar share'><h1>Title</h1>{PARAGRAPHS}</div>", ["Title"]),
+        (f"<div class='page'><div class='elementor-widget'><h1>Title</h1></div><div class='elementor-widget'>{PARAGRAPHS}</div></div>", ["Title"]),
+        (f"<article><header class='entry-header'><h1>Title</h1></header>{PARAGRAPHS}</article>", ["Title"]),
+        (f"<div id=top class=header><p>Our site</p></div><div><header><h1>Title</h1></header>{PARAGRAPHS}</div>", ["Title"]),
+        (f"<body><header><h1>Our site</h1></header>{PARAGRAPHS}", []),
+        (f"<article data-title='The hidden valley' data-x='class=menu'>{PARAGRAPHS}</article>", []),
+        (f"<article hidden><p>Not shown</article><article>{PARAGRAPHS}</article>", []),
+        (f"<div><div class=widget>Buy</div>{PARAGRAPHS}</div><div class='post-comments'>{PARAGRAPHS * 3}</div>", []),
+    ],
+)
+def test_page_text_weighs_class_names(page, first):
+    assert main_text(page).split("\n") == first + LONG
+
+
+def test_pages_without_an_article():
+    for page in ("", "<p> </p>", "<div class=ad>Buy this, now</div>", "<nav>Menu</nav>"):
+        assert main_text(page) == ""
+    assert main_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_scores_choose_the_article(monkeypatch):
+    page = f"<div class=ad><p>Buy this</p></div><article>{PARAGRAPHS}</article>"
+    assert main_text(page).split("\n") == LONG
+    monkeypatch.setattr("lakerecon.llm.html_text.Node.score", lambda node: MARKED_LEAST)
+    assert "Buy this" in main_text(page)
