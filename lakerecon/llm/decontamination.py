@@ -1,5 +1,7 @@
 """Documents that hold benchmark items, found with SQL functions only.
 
+A document is compared with an item if it has one of the item's rarest shingles, of which so many are
+looked up that any similar text has one. So phrases that many documents and items use link nothing.
 A window is as long as an item and is placed by the runs of five-word shingles that both share, as a
 window without a shared shingle can't be similar: it starts where a run says that the item would
 start, starts with the run, or ends with it. So an item is found with its parts in another order, too. Windows and items get SimHash
@@ -10,16 +12,18 @@ returns every pair in the radius. Pairs found are then compared exactly, by weig
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakerecon.session import store_rows
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BLOCKS = 12
 # With one differing bit allowed in a block, 12 blocks cover 23 differing bits. Texts of similarity
 # 0.8 differ in 10 of 64 bits on average, with a standard deviation of 3.
 RADIUS = 2 * BLOCKS - 1
-# A benchmark of up to this many shingles is sent to all executors; a larger one is shuffled.
+# A benchmark of up to this many different shingles is sent to all executors; a larger one is shuffled.
 BROADCAST_ROWS = 500_000
 
 
@@ -83,8 +87,9 @@ def find_leaks(
     probes = items.select("key", F.size("shingles").alias("m"), "shingles", F.posexplode("shingles").alias("q", "h"))
     beside = [F.get("shingles", F.col("q") - 1).alias("before"), F.get("shingles", F.col("q") + 1).alias("after")]
     probes = probes.select("key", "m", "q", "h", *beside)
-    if probes.count() <= BROADCAST_ROWS:
-        probes = F.broadcast(probes)
+    known = probes.select("h").distinct()
+    if known.count() <= BROADCAST_ROWS:
+        known = F.broadcast(known)
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
     texts = with_shingles(docs, "_text")
@@ -92,8 +97,17 @@ def find_leaks(
     both = F.transform("shingles", around)
     # The outer form keeps the optimizer from making all shingles twice, to look for empty arrays first.
     places = texts.select("id", F.posexplode_outer(both).alias("p", "s")).select("id", "p", "s.h", "s.last", "s.next")
+    places = store_rows(places.join(known, "h", "left_semi"), "benchmark-shingles")
+    # At most a fifth of an item's shingles are missing from a similar text.
+    rare = Window.partitionBy("key").orderBy("texts", "h", "q")
+    rarest = probes.join(places.groupBy("h").agg(F.count("*").alias("texts")), "h", "left").fillna(0, "texts")
+    rarest = rarest.withColumn("rank", F.row_number().over(rare)).where(F.col("rank") <= F.floor(F.col("m") * (1 - SIMILARITY) + 1e-6) + 1)
+    pairs = places.select("id", "h").join(rarest.where("texts > 0").select("key", "h").distinct(), "h").select("id", "key").distinct()
+    expected = pairs.join(probes, "key").withColumnsRenamed({"id": "_id", "h": "_h"})
+
     begins, ends = (f"({a} is null or {b} is null or {a} <> {b})" for a, b in (("last", "before"), ("next", "after")))
-    runs = places.join(probes, "h").where(f"{begins} or {ends}")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("h") == F.col("_h"))
+    runs = places.join(expected, same).where(f"{begins} or {ends}")
     firsts = f"array(if({begins}, p - q, null), if({begins}, p, null), if({ends}, p - m + 1, null))"
     runs = runs.select("id", "key", "m", F.explode(F.expr(firsts)).alias("first")).where("first is not null")
     starts = runs.select("id", F.struct("key", "m", F.greatest("first", F.lit(0)).alias("start")).alias("window"))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -116,6 +117,32 @@ def test_leaks(spark, docs):
     assert find_leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_leaks_against_all_windows(spark):
+    # Made-up items and texts that all use one phrase.
+    phrase, rng = "which of the following is the best answer", random.Random(40)
+    items = {k: f"{prose(300 + k, 12 + 3 * k)} {phrase} {prose(330 + k, 10)}".split() for k in range(12)}
+    texts = {k: f"{prose(400 + k, 40)} {phrase} {prose(450 + k, 30)}".split() for k in range(40)}
+    for k in range(20, 40):
+        part = list(items[k % 12])
+        for _ in range(k % 4):
+            part[rng.randrange(len(part))] = "changed"
+        texts[k][50:50] = part
+
+    def similarity(a, b):
+        a, b = (Counter(zip(*(w[i:] for i in range(5)))) for w in (a, b))
+        return (a & b).total() / (a | b).total()
+
+    want = {
+        (d, i)
+        for d, text in texts.items()
+        for i, item in items.items()
+        if max(similarity(text[at : at + len(item)], item) for at in range(len(text) - len(item) + 1)) >= 0.8
+    }
+    frame = lambda rows, names: spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], names)
+    leaks = find_leaks(frame(texts, "doc_id long, text string"), frame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == want and len(want) > 5
+
+
 def test_leaks_in_another_order(spark):
     item = prose(30, 59).split()
     swapped, thirds = item[29:] + item[:29], item[40:] + item[20:40] + item[:20]
