@@ -6,6 +6,8 @@ reveals is estimated from the corpus: the pointwise mutual information of term a
 share of the information that names the entity. One text alone shows no link between the two, so thin
 evidence counts for less. Terms above a threshold are removed as well, or generalised if they are
 written like a name.
+
+Terms stay in Spark tables of any size: each text is handed only those that it has itself.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakerecon.llm.arrays import fields
 from lakerecon.session import store_rows
@@ -39,9 +41,7 @@ NEAR_WORDS = 20
 CONTEXT_WORDS = 5
 # Share of an entity's information that a term may reveal.
 THRESHOLD = 0.8
-# Terms that are looked for in one pass over the texts; more take further passes.
-TERMS_AT_ONCE = 1_000_000
-SPAN = "array<struct<kind:int,first:int,last:int>>"
+SPAN = T.ArrayType(fields(kind="integer", first="integer", last="integer"))
 
 
 def luhn(digits: str) -> bool:
@@ -118,25 +118,29 @@ def _contexts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(rows, fields(entity="long", context="long", term="string"))
 
 
-def _found_terms(texts: DataFrame, terms: set[str]) -> DataFrame:
-    """In how many texts each of the terms occurs."""
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """Terms with the number of texts they occur in, a row per batch of texts."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
         for frame in batches:
+            seen: Counter = Counter()
             for text in frame["text"]:
-                seen.update(wanted.value.intersection(TERM.findall(text.lower())))
-        yield pd.DataFrame(seen.items(), columns=["term", "texts"])
+                seen.update(set(TERM.findall(text.lower())))
+            yield pd.DataFrame(seen.items(), columns=["term", "texts"])
 
-    wanted = texts.sparkSession.sparkContext.broadcast(terms)
     return texts.mapInPandas(rows, fields(term="string", texts="long"))
 
 
-def _slices(terms: DataFrame) -> Iterator[set[str]]:
-    """All terms in sets of about ``TERMS_AT_ONCE``."""
-    n = -(-terms.count() // TERMS_AT_ONCE)
-    for k in range(n):
-        yield {r.term for r in terms.where(F.pmod(F.xxhash64("term"), F.lit(n)) == k).toLocalIterator()}
+def _own_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each text that has some of the terms: ``_key``, a hash of the text, and ``_terms``."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            found = [(key, term) for key, text in zip(frame["_key"], frame["text"]) for term in set(TERM.findall(text.lower()))]
+            yield pd.DataFrame(found, columns=["_key", "term"])
+
+    pairs = texts.select(F.xxhash64("text").alias("_key"), "text").mapInPandas(rows, fields(_key="long", term="string"))
+    return pairs.join(terms, "term", "left_semi").groupBy("_key").agg(F.collect_set("term").alias("_terms"))
 
 
 def revealing_terms(docs: DataFrame, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -152,10 +156,10 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", threshold: float =
     pairs = once.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("both"))
     # A single context counts for nothing.
     pairs = store_rows(pairs.where("contexts > 1"), "entity-terms")
-    found = [_found_terms(texts, part) for part in _slices(pairs.select("term").distinct())]
-    if not found:
+    if pairs.isEmpty():
         return pairs.select("term")
-    counts = reduce(DataFrame.union, found).groupBy("term").agg(F.sum("texts").alias("texts"))
+    counts = _term_counts(texts).join(pairs.select("term").distinct(), "term", "left_semi")
+    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"))
     sizes = near.where("term is null").groupBy("entity").agg(F.count("*").alias("entities"))
     n = float(texts.count())
     both = F.col("both") * (F.col("contexts") - 1) / F.col("contexts")
@@ -164,41 +168,45 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", threshold: float =
     return known.where(share >= threshold).select("term").distinct()
 
 
-def find_spans(docs: DataFrame, text_col: str, terms: DataFrame) -> Column:
-    """All spans of a text column: kinds 0 to 3 as in ``KINDS``, 4 for revealing terms; by kind, then start."""
-    context = docs.sparkSession.sparkContext
-    parts = [context.broadcast(part) for part in _slices(terms)]
+@F.pandas_udf(SPAN)
+def _base_spans(texts: pd.Series) -> pd.Series:
+    return pd.Series([[dict(kind=k, first=a, last=b) for k, a, b in personal_spans(t)] for t in texts])
+
 
-    @F.pandas_udf(SPAN)
-    def base(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(kind=k, first=a, last=b) for k, a, b in personal_spans(t)] for t in texts])
+@F.pandas_udf(SPAN)
+def _all_spans(texts: pd.Series, terms: pd.Series) -> pd.Series:
+    def spans(text: str, own: list[str] | None) -> list[dict]:
+        known = frozenset(() if own is None else own)
+        named = [(4, *m.span()) for m in TERM.finditer(text) if m[0].lower() in known] if known else []
+        return [dict(kind=k, first=a, last=b) for k, a, b in personal_spans(text) + named]
 
-    def of(part) -> Column:
-        @F.pandas_udf(SPAN)
-        def find(texts: pd.Series) -> pd.Series:
-            return pd.Series(
-                [
-                    []
-                    if part.value.isdisjoint(TERM.findall(t.lower()))
-                    else [dict(kind=4, first=m.start(), last=m.end()) for m in TERM.finditer(t) if m[0].lower() in part.value]
-                    for t in texts
-                ]
-            )
+    return pd.Series([spans(*row) for row in zip(texts, terms)])
 
-        return find(text)
 
+def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Columns ``_row``, all columns of ``docs``, and ``_spans``, all spans of its text.
+
+    Kinds are 0 to 3 as in ``KINDS``, and 4 for revealing terms; spans are in order of kind, then start.
+    """
     text = F.coalesce(text_col, F.lit(""))
-    return F.array_sort(F.concat(base(text), *map(of, parts))) if parts else base(text)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), text.alias("_text"))
+    terms = store_rows(revealing_terms(docs, text_col), "revealing-terms")
+    if terms.isEmpty():
+        return rows.select("_row", _base_spans("_text").alias("_spans"))
+    # Texts with the same hash share a list. It holds revealing terms only, so no text loses or gains a span.
+    own = _own_terms(docs.select(text.alias("text")), terms)
+    rows = rows.withColumn("_key", F.xxhash64("_text")).join(own, "_key", "left")
+    return rows.select("_row", _all_spans("_text", "_terms").alias("_spans"))
 
 
 def mark_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: ``id_col`` and ``found``, the spans of its whole text (see ``find_spans``).
+    """Per row: ``id_col`` and ``found``, the spans of its whole text (see ``with_spans``).
 
     Offsets are code points, the end exclusive. Spans of different kinds may overlap. Null texts
     count as empty; other columns are ignored.
     """
-    spans = find_spans(docs, text_col, revealing_terms(docs, text_col))
-    return docs.select(F.col(id_col), spans.alias("found"))
+    found = with_spans(docs.select(id_col, text_col), text_col)
+    return found.select(F.col("_row")[id_col].alias(id_col), F.col("_spans").alias("found"))
 
 
 def clean_text(text: str, spans: list) -> str:
@@ -225,5 +233,5 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([clean_text(t, s) if t and len(s) else t for t, s in zip(texts, spans)], dtype=object)
 
-    spans = find_spans(docs, text_col, revealing_terms(docs, text_col))
-    return docs.select(*[clean(c, spans).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    found, text = with_spans(docs, text_col), F.col("_row")[text_col]
+    return found.select(*[clean(text, "_spans").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns])
