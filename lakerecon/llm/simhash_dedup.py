@@ -152,10 +152,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = simhash_components(docs, id_col, text_col, **settings)
     first = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
     by_id = Window.partitionBy("_id").orderBy("_id")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
     kept = (
-        docs.join(first, docs[id_col] == first["_id"])
+        docs.select(F.col(id_col).alias("_id"), row)
+        .join(first, "_id")
         .withColumn("_copy", F.row_number().over(by_id))
         .where("_copy = 1")
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+        .select(*[F.col("_row")[c].alias(c) for c in docs.columns])
     )
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -71,8 +71,9 @@ def test_near_duplicates(docs, texts):
             parent[b] = a
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash_components(docs).collect()}
     assert got == {i: (f"{p:016x}", root(i)) for i, p in prints.items()}
-    kept = drop_near_duplicates(docs.union(docs))
-    assert kept.columns == docs.columns
+    wide = docs.withColumns({"_id": F.lit(1), "_copy": F.lit(2), "a.b": F.lit(3)})
+    kept = drop_near_duplicates(wide.union(wide))
+    assert kept.columns == wide.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root(i) for i in texts})
     assert simhash_components(docs.limit(0)).count() == 0
 
