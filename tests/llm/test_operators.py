@@ -15,6 +15,7 @@ from lakerecon.llm import components
 from lakerecon.llm.decontamination import drop_leaks, find_leaks
 from lakerecon.llm.disclosure import KINDS, mark_personal_data, personal_spans, sanitise
 from lakerecon.llm.html_text import MARKED_LEAST, extract_text, main_text
+from lakerecon.llm.jobs import personal_data
 from lakerecon.llm.packing import best_fit, pack_documents
 from lakerecon.llm.phrase_dedup import remove_repeated_phrases
 from lakerecon.llm.quality_rules import rate_documents, text_counts
@@ -207,6 +208,14 @@ def test_personal_data(docs, spark):
     assert clean[90] == "[NAME] was here" and clean[91] is None and clean[200] == prose(200, 20)
 
 
+def test_personal_data_counts(spark, tmp_path):
+    # Made-up personal data: three addresses, one IP address and two phone numbers in one text, a card number in another.
+    texts = ["a@b.cd e@f.gh i@j.kl 10.0.0.1 +1 (301) 555-0346 +1 (301) 555-0347", "pay 4111 1111 1111 1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data(spark, str(tmp_path)).collect()}
+    assert rows == {0: (3, 1, 0, 2), 1: (0, 0, 1, 0), 2: (0, 0, 0, 0)}
+
+
 def test_terms_with_thin_evidence(spark):
     # Made-up personal data: a name in two texts, some words away from the same address, and a rare word in one.
     near = [(k, f"{prose(k, 30)} Zaphod {prose(k + 20, 8)} z.b@example.org {prose(k + 40, 30)}") for k in range(2)]
