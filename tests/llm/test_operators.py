@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakerecon.llm import components
+from lakerecon.llm import components, disclosure
 from lakerecon.llm.decontamination import drop_leaks, find_leaks
 from lakerecon.llm.disclosure import KINDS, mark_personal_data, personal_spans, sanitise
 from lakerecon.llm.html_text import MARKED_LEAST, extract_text, main_text
@@ -208,6 +208,13 @@ def test_personal_data(docs, spark):
     assert clean[90] == "[NAME] was here" and clean[91] is None and clean[200] == prose(200, 20)
 
 
+def test_term_rows_come_in_bounded_frames():
+    rows = ((k, "term") for k in range(120_000))
+    frames = list(disclosure._frames(rows, ["_key", "term"]))
+    assert max(map(len, frames)) <= disclosure.FRAME_ROWS
+    assert [k for frame in frames for k in frame["_key"]] == list(range(120_000))
+
+
 def test_personal_data_counts(spark, tmp_path):
     # Made-up personal data: three addresses, one IP address and two phone numbers in one text, a card number in another.
     texts = ["a@b.cd e@f.gh i@j.kl 10.0.0.1 +1 (301) 555-0346 +1 (301) 555-0347", "pay 4111 1111 1111 1111", None]
