@@ -1,6 +1,7 @@
 """Corpus operators against brute force and exact round trips, on small rows made up for the tests."""
 
 import base64
+import glob
 import hashlib
 import random
 import zlib
@@ -12,19 +13,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakerecon.llm import components, disclosure
+from lakerecon.llm.arrays import window_hashes
 from lakerecon.llm.decontamination import drop_leaks, find_leaks
 from lakerecon.llm.disclosure import KINDS, mark_personal_data, personal_spans, sanitise
 from lakerecon.llm.html_text import MARKED_LEAST, extract_text, main_text
 from lakerecon.llm.jobs import personal_data
 from lakerecon.llm.packing import best_fit, pack_documents
-from lakerecon.llm.phrase_dedup import remove_repeated_phrases
+from lakerecon.llm.phrase_dedup import remove_repeated_phrases, repeated_windows, window_anchors
 from lakerecon.llm.quality_rules import rate_documents, text_counts
 from lakerecon.llm.resampling import kth_largest, resample
 from lakerecon.llm.simhash_dedup import drop_near_duplicates, fingerprint, simhash_components
 from lakerecon.llm.token_files import read_token_files, token_checksums, write_token_files
 from lakerecon.llm.tokens import tokenizer_file
 from lakerecon.llm.warc import read_archives, write_archives
-from lakerecon.session import new_work_path
+from lakerecon.session import new_work_path, shared_dir
 
 # Columns whose names the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, id long, fp string, n_words string, quality string"
@@ -208,6 +210,24 @@ def test_personal_data(docs, spark):
     assert clean[90] == "[NAME] was here" and clean[91] is None and clean[200] == prose(200, 20)
 
 
+def test_windows_are_dropped_once_phrases_are_routed(spark):
+    stored = lambda: set(glob.glob(f"{shared_dir(spark).removeprefix('file://')}/phrase-windows-*/*.parquet"))
+    before, shared = stored(), prose(5, 60)
+    rows = [(1, shared), (2, f"{prose(6, 30)} {shared}")]
+    found = remove_repeated_phrases(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert stored() == before
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 60}
+
+
+@pytest.mark.parametrize("window", [11, 12, 20, 31])
+def test_window_anchors_and_repeats(window):
+    hashes = np.random.default_rng(window).integers(0, 1 << 63, 90, np.uint64)
+    for words in (hashes, np.concatenate((hashes, hashes[:40]))):
+        inner, found = window_hashes(words, 10, seed=2), window_hashes(words, window).tolist()
+        assert window_anchors(words, window).tolist() == [min(inner[k : k + window - 9]) for k in range(len(found))]
+        assert repeated_windows(words, window).tolist() == [h in found[:k] for k, h in enumerate(found)]
+
+
 def test_term_rows_come_in_bounded_frames():
     rows = ((k, "term") for k in range(120_000))
     frames = list(disclosure._frames(rows, ["_key", "term"]))
