@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakerecon.llm import components, disclosure
+from lakerecon.llm import components, disclosure, phrase_dedup
 from lakerecon.llm.arrays import window_hashes
 from lakerecon.llm.decontamination import drop_leaks, find_leaks
 from lakerecon.llm.disclosure import KINDS, mark_personal_data, personal_spans, sanitise
@@ -219,6 +219,19 @@ def test_windows_are_dropped_once_phrases_are_routed(spark):
     assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 60}
 
 
+def test_only_the_first_of_equal_texts_is_searched(spark, monkeypatch):
+    searched = []
+    windows = phrase_dedup._window_rows
+    monkeypatch.setattr(phrase_dedup, "_window_rows", lambda texts, n: searched.extend(r.id for r in texts.collect()) or windows(texts, n))
+    text, part, short = prose(7, 60), prose(8, 30), "one two"
+    rows = [(3, text), (1, text), (1, text), (None, text), (2, text), (4, part + " x"), (5, "y " + part), (6, part + " x"), (7, short), (8, short)]
+    found = remove_repeated_phrases(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, 0), (1, 0), (2, 60), (3, 60), (4, 0), (5, 30), (6, 31), (7, 0), (8, 0), (None, 0)]
+    assert sorted(((r.doc_id, r.n_removed) for r in found), key=str) == want
+    assert sorted(searched) == [4, 5]
+    assert {r.kept_sha256 for r in found if r.n_removed == r.n_words} == {hashlib.sha256().hexdigest()}
+
+
 @pytest.mark.parametrize("window", [11, 12, 20, 31])
 def test_window_anchors_and_repeats(window):
     hashes = np.random.default_rng(window).integers(0, 1 << 63, 90, np.uint64)
