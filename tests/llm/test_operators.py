@@ -256,6 +256,36 @@ def test_personal_data_counts(spark, tmp_path):
     assert rows == {0: (3, 1, 0, 2), 1: (0, 0, 1, 0), 2: (0, 0, 0, 0)}
 
 
+def formatted_plan(frame) -> list[str]:
+    """The description of each step of the plan."""
+    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return frame._jdf.queryExecution().explainString(mode).split("\n\n")
+
+
+def test_texts_stay_where_they_are(spark):
+    # Made-up personal data: a name beside the same phone number.
+    rows = [*((k, f"{prose(k, 12)} Zaphod +1 (301) 555-0346 {prose(k + 50, 12)}") for k in range(5)), *((200 + k, prose(200 + k, 20)) for k in range(40))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = mark_personal_data(frame)
+        moved = [step for step in formatted_plan(found) if step.lstrip().startswith("(") and ") Exchange" in step.split("\n")[0]]
+        assert moved and not any("text#" in step for step in moved)
+        assert {r.doc_id: len(r.found) for r in found.collect()} == {k: 2 if k < 5 else 0 for k, _ in rows}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One Python worker per task cleans the texts, with revealing terms and without.
+    for texts in (frame, frame.where("doc_id >= 200")):
+        assert sum(") ArrowEvalPython" in step.strip().split("\n")[0] for step in formatted_plan(sanitise(texts))) == 1
+
+
+def test_term_filter_passes_all_terms(spark):
+    terms = [f"wört{k}" for k in range(3000)]
+    may_be = disclosure.term_filter(spark.createDataFrame([(t,) for t in terms], "term string"))
+    assert all(map(may_be, terms)) and sum(may_be(f"other{k}") for k in range(3000)) < 30
+
+
 def test_terms_with_thin_evidence(spark):
     # Made-up personal data: a name in two texts, some words away from the same address, and a rare word in one.
     near = [(k, f"{prose(k, 30)} Zaphod {prose(k + 20, 8)} z.b@example.org {prose(k + 40, 30)}") for k in range(2)]
