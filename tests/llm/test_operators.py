@@ -9,10 +9,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lakerecon.llm import components, disclosure, phrase_dedup
+from lakerecon.llm import components, disclosure, phrase_dedup, quality_rules
 from lakerecon.llm.arrays import window_hashes
 from lakerecon.llm.decontamination import drop_leaks, find_leaks
 from lakerecon.llm.disclosure import KINDS, mark_personal_data, personal_spans, sanitise
@@ -24,7 +25,7 @@ from lakerecon.llm.quality_rules import rate_documents, text_counts
 from lakerecon.llm.resampling import kth_largest, resample
 from lakerecon.llm.simhash_dedup import drop_near_duplicates, fingerprint, simhash_components
 from lakerecon.llm.token_files import read_token_files, token_checksums, write_token_files
-from lakerecon.llm.tokens import tokenizer_file
+from lakerecon.llm.tokens import tokenizer_file, word_tokenizer
 from lakerecon.llm.warc import read_archives, write_archives
 from lakerecon.session import new_work_path, shared_dir
 
@@ -302,6 +303,16 @@ def test_quality_rules(docs, texts):
     assert text_counts(b"a b c d e f a b c d e")[4] == 10
 
 
+def test_counting_forgets_learned_words():
+    tokenizer = word_tokenizer(tokenizer_file("word_bpe_49k.json"))
+    before = tokenizer.encode([b"some words", b"more words"])
+    assert len(tokenizer.codes) == 3
+    quality_rules._counts.func(pd.Series([b"a text"]))
+    assert len(tokenizer.codes) == 0
+    again = tokenizer.encode([b"some words", b"more words"])
+    assert all((a == b).all() for a, b in zip(before, again))
+
+
 def test_few_words_late_in_a_text(spark):
     # Made-up junk after a normal beginning: few words, in an order that seldom repeats.
     rng = random.Random(9)
