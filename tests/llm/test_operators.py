@@ -25,7 +25,7 @@ from lakerecon.llm.quality_rules import rate_documents, text_counts
 from lakerecon.llm.resampling import kth_largest, resample
 from lakerecon.llm.simhash_dedup import drop_near_duplicates, fingerprint, simhash_components
 from lakerecon.llm.token_files import read_token_files, token_checksums, write_token_files
-from lakerecon.llm.tokens import tokenizer_file, word_tokenizer
+from lakerecon.llm.tokens import WordTokenizer, tokenizer_file, word_tokenizer
 from lakerecon.llm.warc import read_archives, write_archives
 from lakerecon.session import new_work_path, shared_dir
 
@@ -313,6 +313,28 @@ def test_counting_forgets_learned_words():
     assert all((a == b).all() for a, b in zip(before, again))
 
 
+def test_words_are_learned_once_whatever_mark_follows():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer, plain = WordTokenizer(path), Tokenizer.from_file(path)
+    assert tokenizer.encode([b"River, stone. RIVER. stone, river stone"])[1].tolist() == [10]
+    assert len(tokenizer.codes) == 4
+    texts = ["", " \n", " it's, don't,'tis a.b!! x\u2026, ", "caf\u00e9, e\u0301. 1,000 a_1", "A,<|endoftext|>b, C", "<|EndOfText|>, a", "a\u00a0b, c<\u0338"]
+    ids, sizes = tokenizer.encode([t.encode() for t in texts])
+    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
+
+
+def test_marks_stay_with_words_where_the_tokenizer_keeps_them(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    plain = Tokenizer(models.WordLevel({"?": 0, "a": 1, "a,": 2, ",": 3}, unk_token="?"))
+    plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    plain.save(str(tmp_path / "words.json"))
+    assert WordTokenizer(str(tmp_path / "words.json")).encode([b"a, a , A"])[0].tolist() == [2, 1, 3, 0]
+
+
 def test_few_words_late_in_a_text(spark):
     # Made-up junk after a normal beginning: few words, in an order that seldom repeats.
     rng = random.Random(9)
