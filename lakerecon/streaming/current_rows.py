@@ -41,24 +41,15 @@ def start_current_rows_stream(
     return [q1, q2]
 
 
-def _bases(spark: SparkSession, path: str) -> list[int]:
-    """Complete compacted versions (their marker is written last)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/base")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "marker/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _max_batch(spark: SparkSession, log_path: str) -> int:
-    v = state_log.read_log(spark, log_path, "schema_name string").agg(F.max("batch_id")).first()[0]
-    return -1 if v is None else int(v)
+def _last_base(spark: SparkSession, path: str) -> int:
+    """The newest complete compacted version (its marker is written last), -1 if there is none."""
+    return state_log.last_complete(spark, f"{path}/base", "v", "marker/_SUCCESS")
+
+
+def _logged(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The last batches of the latest changes and of the NULL-key inserts."""
+    latest, null_inserts = (state_log.last_complete(spark, f"{path}/{log}", "batch_id") for log in ("latest", "null_inserts"))
+    return latest, null_inserts
 
 
 def compact_current_rows(spark: SparkSession, path: str, snapshot: DataFrame, key: str, columns: list[str]) -> int | None:
@@ -67,13 +58,12 @@ def compact_current_rows(spark: SparkSession, path: str, snapshot: DataFrame, ke
     The base records how far each log was folded in (the two stream queries number their
     micro-batches independently), so later entries are applied on top of it.
     """
-    upto = (_max_batch(spark, f"{path}/latest"), _max_batch(spark, f"{path}/null_inserts"))
-    versions = _bases(spark, path)
-    if versions:
-        m = spark.read.parquet(f"{path}/base/v={versions[-1]}/marker").first()
+    upto, last = _logged(spark, path), _last_base(spark, path)
+    if last >= 0:
+        m = spark.read.parquet(f"{path}/base/v={last}/marker").first()
         if (m.latest_upto, m.null_upto) == upto:
             return None
-    v = versions[-1] + 1 if versions else 0
+    v = last + 1
     rows = read_current_rows(spark, path, snapshot, key, columns, upto=upto)
     rows.write.mode("overwrite").partitionBy("schema_name").parquet(f"{path}/base/v={v}/rows")
     spark.createDataFrame([upto], "latest_upto bigint, null_upto bigint").write.mode("overwrite").parquet(
@@ -86,32 +76,32 @@ def read_current_rows(
     spark: SparkSession, path: str, snapshot: DataFrame, key: str, columns: list[str], upto: tuple[int, int] | None = None
 ) -> DataFrame:
     """Current rows: the newest stored base (or the static full load) with later logged
-    changes applied; ``upto`` limits the logs to batches up to (latest, null-insert)."""
+    changes applied; ``upto`` limits the logs to batches up to (latest, null-insert).
+
+    A log without later batches is not read, so a compacted table is a plain scan of its base."""
+    types = {c: snapshot.schema[c].dataType.simpleString() for c in columns}
     payload = [c for c in columns if c != key]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in snapshot.schema.fields if f.name in columns)
-    last_type = f"struct<file_name:string,line_no:bigint,op:string,{','.join(f'`{c}`:{snapshot.schema[c].dataType.simpleString()}' for c in payload)}>"
     out_cols = ["schema_name", *columns]
-    versions = _bases(spark, path)
-    after = (-1, -1)
-    base = snapshot.select(*out_cols)
-    if versions:
-        v = versions[-1]
-        m = spark.read.parquet(f"{path}/base/v={v}/marker").first()
+    after, last = (-1, -1), _last_base(spark, path)
+    rows = snapshot.select(*out_cols)
+    if last >= 0:
+        m = spark.read.parquet(f"{path}/base/v={last}/marker").first()
         if upto is None or (m.latest_upto <= upto[0] and m.null_upto <= upto[1]):
             after = (m.latest_upto, m.null_upto)
-            base = read_by_schema(spark, f"{path}/base/v={v}/rows").select(*out_cols)
-
-    def window(df, i):
-        df = df.where(F.col("batch_id") > after[i])
-        return df if upto is None else df.where(F.col("batch_id") <= upto[i])
-
-    key_type = snapshot.schema[key].dataType.simpleString()
-    log = window(state_log.read_log(spark, f"{path}/latest", f"schema_name string, `{key}` {key_type}, last {last_type}"), 0)
-    latest = log.groupBy("schema_name", key).agg(F.max("last").alias("last"))
-    kept = base.where(F.col(key).isNotNull()).join(latest.select("schema_name", key), ["schema_name", key], "left_anti")
-    upserts = latest.where(F.col("last.op") != "D").select(
-        "schema_name", key, *[F.col("last")[c].alias(c) for c in payload]
-    ).select(*out_cols)
-    null_base = base.where(F.col(key).isNull())
-    null_ins = window(state_log.read_log(spark, f"{path}/null_inserts", f"schema_name string, {ddl}"), 1).select(*out_cols)
-    return kept.unionByName(upserts).unionByName(null_base).unionByName(null_ins)
+            rows = read_by_schema(spark, f"{path}/base/v={last}/rows").select(*out_cols)
+    upto = upto or _logged(spark, path)
+
+    def later(log: str, i: int, schema: str) -> DataFrame:
+        return state_log.read_log(spark, f"{path}/{log}", schema).where(F.col("batch_id").between(after[i] + 1, upto[i]))
+
+    if upto[0] > after[0]:
+        last_type = f"struct<file_name:string,line_no:bigint,op:string,{','.join(f'`{c}`:{types[c]}' for c in payload)}>"
+        log = later("latest", 0, f"schema_name string, `{key}` {types[key]}, last {last_type}")
+        latest = log.groupBy("schema_name", key).agg(F.max("last").alias("last")).where(F.col("last.op") != "D")
+        upserts = latest.select("schema_name", key, *[F.col("last")[c].alias(c) for c in payload]).select(*out_cols)
+        # Rows with a NULL key match no logged key, so they stay.
+        rows = rows.join(log.select("schema_name", key), ["schema_name", key], "left_anti").select(*out_cols).unionByName(upserts)
+    if upto[1] > after[1]:
+        ddl = ", ".join(f"`{c}` {types[c]}" for c in columns)
+        rows = rows.unionByName(later("null_inserts", 1, f"schema_name string, {ddl}").select(*out_cols))
+    return rows

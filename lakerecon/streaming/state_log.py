@@ -61,6 +61,18 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(st).parquet(path)
 
 
+def last_complete(spark: SparkSession, path: str, name: str, mark: str = "_SUCCESS") -> int:
+    """The greatest N among the folders ``{name}=N`` below ``path`` that hold the file ``mark``, -1 if there is none."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return -1
+    folders = [f for f in (st.getPath().getName() for st in fs.listStatus(p)) if f.startswith(f"{name}=")]
+    numbers = sorted((int(f.split("=", 1)[1]) for f in folders), reverse=True)
+    return next((n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}={n}/{mark}"))), -1)
+
+
 def newest_per_key(log: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """The row of the highest batch_id per key (map-side combined ``max_by``)."""
     g = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v"))

@@ -100,3 +100,34 @@ def test_stream_current_rows_compaction(spark, odd):
     assert rows(read_current_rows(spark, out, img.snapshot, img.key, img.columns)) == want
     assert compact_current_rows(spark, out, img.snapshot, img.key, img.columns) == 1
     assert rows(read_current_rows(spark, out, img.snapshot, img.key, img.columns)) == want
+
+
+def test_current_rows_read_their_inputs_once(spark):
+    from lakerecon.streaming.current_rows import compact_current_rows
+
+    base = tempfile.mkdtemp(prefix="once-")
+    columns = ["ITEM_ID", "NOTE"]
+    spark.createDataFrame(
+        [("A", 1, "kept twice"), ("A", 1, "kept twice"), ("A", 2, "old"), ("A", 2, "older"), ("A", 3, "gone"), ("A", None, "x"), ("A", None, "x"), ("B", 2, None)],
+        "schema_name string, ITEM_ID bigint, NOTE string",
+    ).write.parquet(base + "/loaded")
+    loaded = spark.read.parquet(base + "/loaded")
+    changes = spark.createDataFrame(
+        [("A", "2.csv", 1, "U", 2, "new"), ("A", "1.csv", 1, "U", 2, "late"), ("A", "2.csv", 2, "D", 3, None), ("A", "2.csv", 3, "I", None, "y"), ("B", "2.csv", 1, "x", 2, "no flag")],
+        "schema_name string, file_name string, line_no bigint, op string, ITEM_ID bigint, NOTE string",
+    )
+    want = [("A", 1, "kept twice"), ("A", 1, "kept twice"), ("A", 2, "new"), ("A", None, "x"), ("A", None, "x"), ("A", None, "y"), ("B", 2, None)]
+    for q in start_current_rows_stream(arrivals(spark, changes), "ITEM_ID", columns, base + "/t", base + "/c"):
+        q.awaitTermination()
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    current = read_current_rows(spark, base + "/t", loaded, "ITEM_ID", columns)
+    assert rows(current) == sorted(want, key=repr)
+    # The full load, the logged keys, their latest images and the NULL-key inserts.
+    assert plan(current).count("Relation [") == 4
+    compact_current_rows(spark, base + "/t", loaded, "ITEM_ID", columns)
+    current = read_current_rows(spark, base + "/t", loaded, "ITEM_ID", columns)
+    assert rows(current) == sorted(want, key=repr)
+    assert plan(current).count("Relation [") == 1 and "Join" not in plan(current)
